@@ -95,7 +95,7 @@ def test_written_typed_table_and_quarantine(spark, sf0001, scratch_dir):
     typed = ingest.song_lines_typed(spark, sf0001, out=scratch_dir)
     assert typed.columns == ["line_id", "year", "features"]
     assert typed.count() == typed.select("line_id").distinct().count()
-    bad = spark.read.parquet(f"{scratch_dir}/songs").where("not ok")
+    bad = spark.read.parquet(f"{scratch_dir}/songs").where("side = 'quarantine'")
     raw = spark.read.parquet(f"{sf0001}/song_lines.parquet")
     assert typed.count() + bad.count() == raw.select("line_id").distinct().count()
 

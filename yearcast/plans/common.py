@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.functions.vectors import poly_terms
+from yearcast.operators.dedupe import drop_copies
 from yearcast.operators.moments import Moments, collect_moments, merge_all
 from yearcast.operators.split import keyed_split
-from yearcast.session import new_work_dir, read_table
 from yearcast.functions import text as T
+from yearcast.session import new_work_dir, read_table
 from yearcast.sources.songs import (
     N_FEATURES,
     min_valid_year,
@@ -95,7 +96,7 @@ def split_statistics(
             F.when(F.size(feats) == N_FEATURES, T.first_field(v).try_cast("double")).alias("y"),
             F.when(F.size(feats) == N_FEATURES, feats).alias("features"),
         )
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
     split = keyed_split(narrow, "line_id", train_share, seed, n_folds)
     group = (

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.plans.common import song_lines
-from yearcast.plans.ingest import QUARANTINE_COLS, TYPED_SONG_COLS, classify_song_lines
+from yearcast.plans.ingest import QUARANTINE, QUARANTINE_COLS, TYPED, TYPED_SONG_COLS, classify_song_lines, with_side
 from yearcast.session import new_work_dir
 
 MANIFEST_SCHEMA = "source_file string, batch string, folder string"
@@ -72,7 +72,7 @@ def load_incrementally(
         batch = uuid.uuid4().hex[:12]
         folder = f"{state}/batches/{batch}"
         part = lines.where(F.col("source_file").isin(batch_files))
-        classify_song_lines(part).write.partitionBy("ok").parquet(folder)
+        with_side(classify_song_lines(part)).write.partitionBy("side").parquet(folder)
         if fail_before_commit:
             raise StopRequested("stopped before the manifest entry")
         entries = [(f, batch, folder) for f in batch_files]
@@ -85,16 +85,15 @@ def load_incrementally(
     return loaded_table(spark, state)
 
 
-def _committed(spark: SparkSession, state: str, ok: bool, cols: list[str]) -> DataFrame | None:
+def _committed(spark: SparkSession, state: str, side: str, cols: list[str]) -> DataFrame | None:
     manifest = _read_manifest(spark, state)
     if manifest is None:
         return None
     folders = sorted({r["folder"] for r in manifest.select("folder").distinct().collect()})
-    side = f"ok={'true' if ok else 'false'}"
     parts = []
     for folder in folders:
         try:
-            parts.append(spark.read.parquet(f"{folder}/{side}"))
+            parts.append(spark.read.parquet(f"{folder}/side={side}"))
         except Exception:
             continue  # a batch with no row on this side wrote no folder for it
     if not parts:
@@ -107,14 +106,14 @@ def _committed(spark: SparkSession, state: str, ok: bool, cols: list[str]) -> Da
 
 def loaded_table(spark: SparkSession, state: str) -> DataFrame:
     """The typed song table as committed so far."""
-    typed = _committed(spark, state, True, TYPED_SONG_COLS)
+    typed = _committed(spark, state, TYPED, TYPED_SONG_COLS)
     if typed is None:
         return spark.createDataFrame([], "line_id bigint, year int, features array<float>")
     return typed
 
 
 def loaded_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    bad = _committed(spark, state, False, QUARANTINE_COLS)
+    bad = _committed(spark, state, QUARANTINE, QUARANTINE_COLS)
     if bad is None:
         return spark.createDataFrame(
             [], "line_id bigint, source_file string, line_no bigint, value string, reason string"

@@ -3,8 +3,8 @@
 The writing jobs scan the raw table once: each row is classified, typed
 columns are filled for valid rows and location / text / reason for invalid
 ones, copies of a line_id are collapsed in one hash aggregate, and a single
-write partitions the result by validity.  The typed table and the quarantine
-are the two partitions; reading one prunes the other.
+write partitions the result into ``side=typed`` and ``side=quarantine``;
+reading one side prunes the other.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from yearcast.plans.common import song_lines
 from yearcast.session import new_work_dir, read_table
 from yearcast.sources import bank as B
 from yearcast.sources import songs as S
+from yearcast.operators.dedupe import drop_copies
 
 # Reference SQL for the bank age histogram over the typed view ``bank``.
 BANK_AGE_HISTOGRAM_SQL = """
@@ -27,14 +28,24 @@ ORDER BY age
 """
 
 
-def write_split(rows: DataFrame, flag: str, path: str) -> None:
-    """Write ``rows`` once, partitioned by the boolean column ``flag``."""
-    rows.write.partitionBy(flag).parquet(path)
+TYPED = "typed"
+QUARANTINE = "quarantine"
 
 
-def read_side(spark: SparkSession, path: str, flag: str, value: bool, cols: list[str]) -> DataFrame:
-    side = spark.read.parquet(path).where(F.col(flag) == F.lit(value))
-    return side.select(*cols)
+def with_side(rows: DataFrame) -> DataFrame:
+    """Replace the boolean ``ok`` by the partition column ``side``."""
+    side = F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINE))
+    return rows.withColumn("side", side).drop("ok")
+
+
+def write_split(rows: DataFrame, path: str) -> None:
+    """Write classified rows once, partitioned into ``side=typed`` and ``side=quarantine``."""
+    with_side(rows).write.partitionBy("side").parquet(path)
+
+
+def read_side(spark: SparkSession, path: str, side: str, cols: list[str]) -> DataFrame:
+    """One side of a split write; the filter prunes the other partition."""
+    return spark.read.parquet(path).where(F.col("side") == F.lit(side)).select(*cols)
 
 
 # --- songs -----------------------------------------------------------------
@@ -60,15 +71,15 @@ def classify_song_lines(lines: DataFrame) -> DataFrame:
             F.when(~F.col("ok"), v).alias("value"),
             F.when(~F.col("ok"), S.song_reason(v)).alias("reason"),
         )
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
 def ingest_song_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed song table and its quarantine under ``out``."""
-    write_split(classify_song_lines(lines), "ok", f"{out}/songs")
-    typed = read_side(spark, f"{out}/songs", "ok", True, TYPED_SONG_COLS)
-    bad = read_side(spark, f"{out}/songs", "ok", False, QUARANTINE_COLS)
+    write_split(classify_song_lines(lines), f"{out}/songs")
+    typed = read_side(spark, f"{out}/songs", TYPED, TYPED_SONG_COLS)
+    bad = read_side(spark, f"{out}/songs", QUARANTINE, QUARANTINE_COLS)
     return typed, bad
 
 
@@ -143,17 +154,15 @@ def classify_requests(requests: DataFrame) -> DataFrame:
             v.alias("value"),
             F.when(~F.col("ok"), S.scoring_reason(v)).alias("reason"),
         )
-        .dropDuplicates(["request_id"])
+        .transform(drop_copies)
     )
 
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write typed scoring requests and their quarantine under ``out``."""
-    write_split(classify_requests(requests), "ok", f"{out}/requests")
-    typed = read_side(spark, f"{out}/requests", "ok", True, TYPED_REQUEST_COLS + ["value"])
-    bad = read_side(
-        spark, f"{out}/requests", "ok", False, ["request_id", "received_at", "source", "value", "reason"]
-    )
+    write_split(classify_requests(requests), f"{out}/requests")
+    typed = read_side(spark, f"{out}/requests", TYPED, TYPED_REQUEST_COLS + ["value"])
+    bad = read_side(spark, f"{out}/requests", QUARANTINE, ["request_id", "received_at", "source", "value", "reason"])
     return typed, bad
 
 
@@ -192,15 +201,15 @@ def classify_bank_lines(lines: DataFrame) -> DataFrame:
             F.when(~ok, F.col("value")).alias("value"),
             "reason",
         )
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
 def bank_typed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed bank rows; writes the typed table and the quarantine to ``out``."""
     out = out or new_work_dir(spark, "bank_typed")
-    write_split(classify_bank_lines(bank_lines(spark, root)), "ok", f"{out}/bank")
-    return read_side(spark, f"{out}/bank", "ok", True, TYPED_BANK_COLS)
+    write_split(classify_bank_lines(bank_lines(spark, root)), f"{out}/bank")
+    return read_side(spark, f"{out}/bank", TYPED, TYPED_BANK_COLS)
 
 
 def bank_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from yearcast.plans.common import song_lines
 from yearcast.session import read_table
 from yearcast.functions import text as T
 from yearcast.sources.songs import typed_songs, valid_song_lines
+from yearcast.operators.dedupe import drop_copies
 
 # Reference SQL for the task-one profile, over a typed table named ``songs``.
 SONG_PROFILE_SQL = """
@@ -66,7 +67,7 @@ def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     valid = lines.select(
         "line_id",
         F.slice(T.split_fields("value"), 2, 1 << 30).try_cast("array<double>").alias("vals"),
-    ).dropDuplicates(["line_id"])
+    ).transform(drop_copies)
     return P.position_profile(valid, "vals", first_position=1)
 
 

@@ -32,6 +32,7 @@ from yearcast.plans.common import (
 )
 from yearcast.session import new_work_dir, read_table
 from yearcast.sources import songs as S
+from yearcast.operators.dedupe import drop_copies
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ def test_rows(spark: SparkSession, lines: DataFrame, min_year: int, with_year: b
         S.valid_song_lines(lines.select("line_id", "value"))
         .select(*cols)
         .where(F.size("features") == S.N_FEATURES)
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
     return keyed_split(rows).where(~F.col("is_train"))
 
@@ -184,7 +185,7 @@ def elastic_net_capped_fit(spark: SparkSession, root: str, max_iter: int = 10) -
             S.song_features(v, "double").alias("f"),
         )
         .where(F.size("f") == S.N_FEATURES)
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
     train = keyed_split(rows).where(F.col("is_train")).select("label", array_to_vector("f").alias("features"))
     lr = LinearRegression(maxIter=max_iter, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET_PARAM)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.functions import text as T
+from yearcast.operators.dedupe import drop_copies
 
 HEADER_MARKER = '"age"'
 SEPARATOR = ";"
@@ -66,7 +67,7 @@ def typed_bank(lines: DataFrame) -> DataFrame:
         parse_bank_lines(lines.select("line_id", "value"))
         .where(F.col("is_valid"))
         .select("line_id", "age", "job", "marital", "education", "balance")
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
@@ -76,7 +77,7 @@ def bank_quarantine(lines: DataFrame) -> DataFrame:
         parse_bank_lines(lines.select("line_id", "source_file", "line_no", "value"))
         .where(F.col("reason").isNotNull())
         .select("line_id", "source_file", "line_no", "value", "reason")
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 

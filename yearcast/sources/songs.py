@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.functions import text as T
+from yearcast.operators.dedupe import drop_copies
 
 N_FEATURES = 3
 
@@ -94,7 +95,7 @@ def typed_songs(lines: DataFrame) -> DataFrame:
     return (
         valid_song_lines(lines.select("line_id", "value"))
         .select("line_id", song_year(v).alias("year"), song_features(v).alias("features"))
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
@@ -105,7 +106,7 @@ def song_quarantine(lines: DataFrame) -> DataFrame:
         lines.select("line_id", "source_file", "line_no", "value")
         .where(~song_valid(v))
         .select("line_id", "source_file", "line_no", "value", song_reason(v).alias("reason"))
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
@@ -137,7 +138,7 @@ def line_fields(lines: DataFrame) -> DataFrame:
     """Every line's text fields: interior empties kept, trailing ones dropped."""
     return (
         lines.select("line_id", "value")
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
         .select("line_id", T.split_fields("value").alias("fields"))
     )
 
@@ -146,7 +147,7 @@ def line_tokens(lines: DataFrame) -> DataFrame:
     """Every line lower-cased, split on commas, empty tokens removed."""
     return (
         lines.select("line_id", "value")
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
         .select("line_id", T.tokenize("value").alias("tokens"))
     )
 
@@ -178,7 +179,7 @@ def songs_view_rows(lines: DataFrame) -> DataFrame:
     cols = [F.col("line_id")] + [p.try_cast("double").alias(n) for p, n in zip(parts, names)]
     return (
         lines.select("line_id", "value")
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
         .where(ok)
         .select(*cols)
     )
@@ -209,7 +210,7 @@ def prepared_rows(lines: DataFrame, min_year: int) -> DataFrame:
             song_features(v, "double").alias("features"),
         )
         .where(F.size("features") == N_FEATURES)
-        .dropDuplicates(["line_id"])
+        .transform(drop_copies)
     )
 
 
@@ -254,7 +255,7 @@ def fresh_typed(requests: DataFrame) -> DataFrame:
             F.when(yf.isNotNull(), yf.cast("int")).alias("year"),
             song_features(v, "double").alias("features"),
         )
-        .dropDuplicates(["request_id"])
+        .transform(drop_copies)
     )
 
 
@@ -265,5 +266,5 @@ def fresh_quarantine(requests: DataFrame) -> DataFrame:
         requests.select("request_id", "received_at", "source", "value")
         .where(~scoring_valid(v))
         .select("request_id", "received_at", "source", "value", scoring_reason(v).alias("reason"))
-        .dropDuplicates(["request_id"])
+        .transform(drop_copies)
     )
