@@ -111,3 +111,22 @@ def poly_expand(v: Column | str, n_features: int, degree: int = 2) -> Column:
             e = e * v[i]
         cols.append(e)
     return F.array(*cols)
+
+
+def vector_slice(v: Column | str, indices: Sequence[int]) -> Column:
+    """Pick positions in the given order, like Spark's ``VectorSlicer``.
+
+    Duplicate or negative indices are rejected when the expression is built;
+    a row shorter than the largest index fails at run time.
+    """
+    idx = list(indices)
+    if len(set(idx)) != len(idx):
+        raise ValueError(f"duplicate indices in {idx}")
+    if any(i < 0 for i in idx):
+        raise ValueError(f"negative index in {idx}")
+    v = col_of(v)
+    if not idx:
+        return F.array().cast("array<double>")
+    picked = F.array(*[F.get(v, i) for i in idx])
+    too_short = F.size(v) <= F.lit(max(idx))
+    return F.when(too_short, F.raise_error(F.lit(f"vector too short for indices {idx}"))).otherwise(picked)

@@ -236,6 +236,65 @@ class GradientDescentRegression(Estimator, _RegressionParams, DefaultParamsReada
         )
 
 
+class ColumnFunction(Transformer, HasInputCol):
+    """Apply a user function from Column to Column, adding ``outputCol``.
+
+    Covers turning a vector into a scalar (``fn = lambda v: v[0]``) and any
+    map of a double column.  The function builds a Spark expression, so it
+    runs in the JVM; a stage holding a Python function is not saveable.
+    """
+
+    outputCol = Param(Params._dummy(), "outputCol", "output column", TypeConverters.toString)
+
+    def __init__(self, fn, inputCol: str, outputCol: str):
+        super().__init__()
+        self.fn = fn
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOrDefault(self.outputCol), self.fn(F.col(self.getInputCol())))
+
+
+class LabelShiftModel(Model, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Subtracts a fixed offset: ``outputCol = inputCol - offset``."""
+
+    outputCol = Param(Params._dummy(), "outputCol", "output column", TypeConverters.toString)
+    offset = Param(Params._dummy(), "offset", "value subtracted", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, inputCol="label_raw", outputCol="label", offset=0.0):
+        super().__init__()
+        self._setDefault(inputCol="label_raw", outputCol="label", offset=0.0)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shifted = F.col(self.getInputCol()) - F.lit(self.getOrDefault(self.offset))
+        return dataset.withColumn(self.getOrDefault(self.outputCol), shifted)
+
+
+class LabelShift(Estimator, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the column's global minimum so the smallest label becomes 0.
+
+    Fit it once on the whole table, before any split, and reuse the model:
+    refitting per split or fold would move the labels of a model without
+    intercept.
+    """
+
+    outputCol = Param(Params._dummy(), "outputCol", "output column", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, inputCol="label_raw", outputCol="label"):
+        super().__init__()
+        self._setDefault(inputCol="label_raw", outputCol="label")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> LabelShiftModel:
+        low = dataset.agg(F.min(self.getInputCol())).first()[0]
+        if low is None:
+            raise ValueError("cannot fit a label shift on an empty or all-null column")
+        return LabelShiftModel(inputCol=self.getInputCol(), outputCol=self.getOrDefault(self.outputCol), offset=float(low))
+
+
 def poly_width(width: int, degree: int) -> int:
     """Number of monomials of degree 1..``degree`` in ``width`` variables."""
     return len(poly_terms(width, degree))
