@@ -38,14 +38,21 @@ def with_side(rows: DataFrame) -> DataFrame:
     return rows.withColumn("side", side).drop("ok")
 
 
-def write_split(rows: DataFrame, path: str) -> None:
-    """Write classified rows once, partitioned into ``side=typed`` and ``side=quarantine``."""
-    with_side(rows).write.partitionBy("side").parquet(path)
+def write_split(rows: DataFrame, path: str):
+    """Write classified rows once, partitioned into ``side=typed`` and ``side=quarantine``.
+
+    Returns the schema written, so readers need no inference (an empty input
+    writes no partition folder at all).
+    """
+    sided = with_side(rows)
+    sided.write.partitionBy("side").parquet(path)
+    return sided.schema
 
 
-def read_side(spark: SparkSession, path: str, side: str, cols: list[str]) -> DataFrame:
+def read_side(spark: SparkSession, path: str, side: str, cols: list[str], schema=None) -> DataFrame:
     """One side of a split write; the filter prunes the other partition."""
-    return spark.read.parquet(path).where(F.col("side") == F.lit(side)).select(*cols)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col("side") == F.lit(side)).select(*cols)
 
 
 # --- songs -----------------------------------------------------------------
@@ -77,9 +84,9 @@ def classify_song_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_song_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed song table and its quarantine under ``out``."""
-    write_split(classify_song_lines(lines), f"{out}/songs")
-    typed = read_side(spark, f"{out}/songs", TYPED, TYPED_SONG_COLS)
-    bad = read_side(spark, f"{out}/songs", QUARANTINE, QUARANTINE_COLS)
+    schema = write_split(classify_song_lines(lines), f"{out}/songs")
+    typed = read_side(spark, f"{out}/songs", TYPED, TYPED_SONG_COLS, schema)
+    bad = read_side(spark, f"{out}/songs", QUARANTINE, QUARANTINE_COLS, schema)
     return typed, bad
 
 
@@ -160,9 +167,10 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write typed scoring requests and their quarantine under ``out``."""
-    write_split(classify_requests(requests), f"{out}/requests")
-    typed = read_side(spark, f"{out}/requests", TYPED, TYPED_REQUEST_COLS + ["value"])
-    bad = read_side(spark, f"{out}/requests", QUARANTINE, ["request_id", "received_at", "source", "value", "reason"])
+    schema = write_split(classify_requests(requests), f"{out}/requests")
+    typed = read_side(spark, f"{out}/requests", TYPED, TYPED_REQUEST_COLS + ["value"], schema)
+    bad_cols = ["request_id", "received_at", "source", "value", "reason"]
+    bad = read_side(spark, f"{out}/requests", QUARANTINE, bad_cols, schema)
     return typed, bad
 
 
@@ -208,8 +216,8 @@ def classify_bank_lines(lines: DataFrame) -> DataFrame:
 def bank_typed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed bank rows; writes the typed table and the quarantine to ``out``."""
     out = out or new_work_dir(spark, "bank_typed")
-    write_split(classify_bank_lines(bank_lines(spark, root)), f"{out}/bank")
-    return read_side(spark, f"{out}/bank", TYPED, TYPED_BANK_COLS)
+    schema = write_split(classify_bank_lines(bank_lines(spark, root)), f"{out}/bank")
+    return read_side(spark, f"{out}/bank", TYPED, TYPED_BANK_COLS, schema)
 
 
 def bank_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
