@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from yearcast.plans import features, ingest, profile
+from yearcast.plans import features, ingest, profile, regression, scoring, tuning
 from yearcast.plans import reference_sql as R
 
 from .conftest import data_root
@@ -87,3 +87,56 @@ def test_job_equals_reference_sql(spark, folder, con, name):
         got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+MODEL_CASES = {
+    "elastic_net_coefficients": (regression.elastic_net_coefficients, R.ELASTIC_NET_COEFFICIENTS_SQL),
+    "elastic_net_train_rmse": (regression.elastic_net_train_rmse, R.ELASTIC_NET_TRAIN_RMSE_SQL),
+    "elastic_net_test_rmse": (regression.elastic_net_test_rmse, R.ELASTIC_NET_TEST_RMSE_SQL),
+    "elastic_net_holdout": (regression.elastic_net_holdout, R.ELASTIC_NET_HOLDOUT_SQL),
+    "elastic_net_path": (regression.elastic_net_path, R.ELASTIC_NET_PATH_SQL),
+    "residuals_by_year_band": (regression.residuals_by_year_band, R.RESIDUALS_BY_YEAR_BAND_SQL),
+    "polynomial_elastic_net_fit": (regression.polynomial_elastic_net_fit, R.POLYNOMIAL_ELASTIC_NET_FIT_SQL),
+    "gd_weights": (regression.gd_weights, R.GD_WEIGHTS_SQL),
+    "gd_error_trace": (regression.gd_error_trace, R.GD_ERROR_TRACE_SQL),
+    "gd_test_rmse": (regression.gd_test_rmse, R.GD_TEST_RMSE_SQL),
+    "gradient_descent_holdout": (regression.gradient_descent_holdout, R.GRADIENT_DESCENT_HOLDOUT_SQL),
+    "elastic_net_grid_cv": (tuning.elastic_net_grid_cv, R.ELASTIC_NET_GRID_CV_SQL),
+    "cv_fold_rmse": (tuning.cv_fold_rmse, R.CV_FOLD_RMSE_SQL),
+    "elastic_net_best_model": (tuning.elastic_net_best_model, R.ELASTIC_NET_BEST_MODEL_SQL),
+    "polynomial_grid_cv": (tuning.polynomial_grid_cv, R.POLYNOMIAL_GRID_CV_SQL),
+    "polynomial_best_model": (tuning.polynomial_best_model, R.POLYNOMIAL_BEST_MODEL_SQL),
+    "gd_iteration_cv": (tuning.gd_iteration_cv, R.GD_ITERATION_CV_SQL),
+    "fresh_song_scoring": (scoring.fresh_song_scoring, R.FRESH_SONG_SCORING_SQL),
+    "gd_fresh_scoring": (scoring.gd_fresh_scoring, R.GD_FRESH_SCORING_SQL),
+    "fresh_song_test_rmse": (scoring.fresh_song_test_rmse, R.FRESH_SONG_TEST_RMSE_SQL),
+}
+
+
+def close(a, b, rel=1e-7):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+@pytest.fixture(scope="module")
+def con001():
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root()}/sf0.01/{t}.parquet')")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(MODEL_CASES))
+def test_model_job_equals_reference_sql(spark, sf001, con001, name):
+    job, sql = MODEL_CASES[name]
+    key = lambda r: repr(r[:2]) if not isinstance(r[0], float) else repr(r[0])
+    got = sorted(rows_of(job(spark, sf001).collect()), key=key)
+    want = sorted(rows_of(con001.execute(sql).fetchall()), key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        assert all(close(a, b) for a, b in zip(g, w)), (g, w)

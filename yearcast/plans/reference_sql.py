@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ingest and profile jobs return.
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a self-contained query over the raw tables, registered as
 views under their own names (``song_lines``, ``bank_lines``,
@@ -305,3 +305,337 @@ SELECT job, CAST(count(*) AS BIGINT) AS n, min(balance) AS min_balance,
        avg(balance) AS mean_balance, max(balance) AS max_balance
 FROM bank GROUP BY job
 """
+
+
+# --- regression --------------------------------------------------------------
+#
+# The statements below restate the fits over the prepared, split rows.  Per
+# row set (training rows, or training rows outside fold k) they aggregate
+# means and population covariances, then iterate in a recursive CTE:
+# coordinate descent on the elastic-net objective (one coordinate per step,
+# enough sweeps to converge), or the gradient-descent recurrence.
+
+# Monomials of the degree-two expansion of (x, y, z), in expansion order.
+_POLY_TERMS = [(1,), (1, 1), (2,), (1, 2), (2, 2), (3,), (1, 3), (2, 3), (3, 3)]
+
+
+def _xs(degree: int) -> list[str]:
+    if degree == 1:
+        return ["features[1]", "features[2]", "features[3]"]
+    return [" * ".join(f"features[{i}]" for i in t) for t in _POLY_TERMS]
+
+
+def _rows_cte(degree: int) -> str:
+    xs = _xs(degree)
+    cols = ", ".join(f"{e} AS x{j}" for j, e in enumerate(xs, start=1))
+    return f"""
+, tr AS (SELECT line_id, fold_all AS fold, label AS y, {cols} FROM split WHERE is_train),
+te AS (SELECT line_id, label AS y, {cols} FROM split WHERE NOT is_train)
+"""
+
+
+def _moment_cols(d: int) -> str:
+    parts = ["count(*) AS n", "avg(y) AS my", "var_pop(y) AS vy"]
+    parts += [f"avg(x{j}) AS m{j}" for j in range(1, d + 1)]
+    parts += [f"covar_pop(x{j}, y) AS c{j}y" for j in range(1, d + 1)]
+    parts += [f"covar_pop(x{i}, x{j}) AS c{i}_{j}" for i in range(1, d + 1) for j in range(i, d + 1)]
+    return ", ".join(parts)
+
+
+def _cov(i: int, j: int) -> str:
+    a, b = min(i, j), max(i, j)
+    return f"m.c{a}_{b}"
+
+
+def _en_update(j: int, d: int) -> str:
+    r = f"m.c{j}y" + "".join(f" - {_cov(j, k)} * e.w{k}" for k in range(1, d + 1) if k != j)
+    cjj = _cov(j, j)
+    return (
+        f"CASE WHEN {cjj} <= 0 OR m.vy <= 0 THEN 0.0 ELSE "
+        f"sign({r}) * greatest(abs({r}) - e.reg * e.alpha * sqrt({cjj}), 0.0)"
+        f" / ({cjj} * (1.0 + e.reg * (1.0 - e.alpha) / sqrt(m.vy))) END"
+    )
+
+
+def _en_chain(d: int, key: str, sweeps: int) -> str:
+    """Recursive CTE ``en`` over chains (``key``, reg, alpha) joined to moments ``mom``."""
+    zeros = ", ".join("0.0::DOUBLE" for _ in range(d))
+    ws = ", ".join(f"w{j}" for j in range(1, d + 1))
+    upd = ",\n           ".join(
+        f"CASE WHEN e.step % {d} = {j - 1} THEN {_en_update(j, d)} ELSE e.w{j} END" for j in range(1, d + 1)
+    )
+    return f"""
+, en({key}, reg, alpha, step, {ws}) AS (
+    SELECT {key}, reg, alpha, 0, {zeros} FROM chains
+    UNION ALL
+    SELECT e.{key}, e.reg, e.alpha, e.step + 1,
+           {upd}
+    FROM en e JOIN mom m ON m.{key} = e.{key}
+    WHERE e.step < {d * sweeps}
+),
+fit AS (
+    SELECT e.{key}, e.reg, e.alpha, {", ".join(f"e.w{j}" for j in range(1, d + 1))},
+           m.my - ({" + ".join(f"e.w{j} * m.m{j}" for j in range(1, d + 1))}) AS b
+    FROM en e JOIN mom m ON m.{key} = e.{key}
+    WHERE e.step = {d * sweeps}
+)
+"""
+
+
+def _pred(d: int, r: str = "r", f: str = "f") -> str:
+    return f"{f}.b + " + " + ".join(f"{f}.w{j} * {r}.x{j}" for j in range(1, d + 1))
+
+
+def _recursive(sql: str) -> str:
+    return sql.replace("WITH song_once AS", "WITH RECURSIVE song_once AS", 1)
+
+
+def _fit_on_training(degree: int, regs_sql: str, sweeps: int) -> str:
+    """Prefix ending in ``fit`` (one row per reg) over all training rows."""
+    d = len(_xs(degree))
+    return _recursive(
+        PREPARED_CTE
+        + _rows_cte(degree)
+        + f"""
+, mom AS (SELECT 0 AS g, {_moment_cols(d)} FROM tr),
+chains AS (SELECT 0 AS g, reg, alpha FROM ({regs_sql}))
+"""
+        + _en_chain(d, "g", sweeps)
+    )
+
+
+_EN_DEFAULT = "SELECT 0.1 AS reg, 0.1 AS alpha"
+_EN_GRID_REGS = "SELECT DISTINCT reg_param AS reg, 0.1 AS alpha FROM search_grid"
+
+ELASTIC_NET_COEFFICIENTS_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + """
+SELECT 'intercept' AS term, b AS value FROM fit
+UNION ALL SELECT 'f1', w1 FROM fit
+UNION ALL SELECT 'f2', w2 FROM fit
+UNION ALL SELECT 'f3', w3 FROM fit
+"""
+
+ELASTIC_NET_TRAIN_RMSE_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + f"""
+SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) AS train_rmse FROM tr r, fit f
+"""
+
+ELASTIC_NET_TEST_RMSE_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + f"""
+SELECT (SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) FROM te r, fit f) AS test_rmse
+"""
+
+ELASTIC_NET_HOLDOUT_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + f"""
+SELECT r.line_id, r.y AS label, {_pred(3)} AS prediction FROM te r, fit f
+"""
+
+ELASTIC_NET_PATH_SQL = _fit_on_training(1, _EN_GRID_REGS, 300) + f"""
+SELECT f.reg AS reg_param, f.b AS intercept, f.w1, f.w2, f.w3,
+       (SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) FROM tr r) AS train_rmse,
+       (SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) FROM te r) AS test_rmse
+FROM fit f
+"""
+
+RESIDUALS_BY_YEAR_BAND_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + f"""
+, scored AS (
+    SELECT s.year, power(r.y - ({_pred(3)}), 2) AS se
+    FROM te r JOIN songs s USING (line_id), fit f
+)
+SELECT b.band_id, b.band_name, CAST(count(sc.se) AS BIGINT) AS n, sqrt(avg(sc.se)) AS rmse
+FROM year_bands b LEFT JOIN scored sc ON sc.year BETWEEN b.year_lo AND b.year_hi
+GROUP BY b.band_id, b.band_name
+"""
+
+POLYNOMIAL_ELASTIC_NET_FIT_SQL = _fit_on_training(2, _EN_DEFAULT, 3000) + "SELECT 'intercept' AS term, b AS value FROM fit\n" + "".join(
+    f"UNION ALL SELECT 'p{j}', w{j} FROM fit\n" for j in range(1, 10)
+) + f"UNION ALL SELECT 'train_rmse', (SELECT sqrt(avg(power(r.y - ({_pred(9)}), 2))) FROM tr r, fit f)\n"
+
+
+def _grid_cv(degree: int, sweeps: int) -> str:
+    """Prefix ending in ``fold_scores`` (candidate_id, fold, rmse) and ``scores``."""
+    d = len(_xs(degree))
+    return _recursive(
+        PREPARED_CTE
+        + _rows_cte(degree)
+        + f"""
+, mom AS (
+    SELECT k.k AS g, {_moment_cols(d)}
+    FROM tr, range(10) k(k) WHERE tr.fold <> k.k GROUP BY k.k
+),
+chains AS (
+    SELECT DISTINCT m.g, c.reg_param AS reg, c.elastic_net_param AS alpha FROM mom m, search_grid c
+)
+"""
+        + _en_chain(d, "g", sweeps)
+        + f"""
+, fold_err AS (
+    SELECT f.g AS fold, f.reg, f.alpha, sqrt(avg(power(r.y - ({_pred(d)}), 2))) AS rmse
+    FROM fit f JOIN tr r ON r.fold = f.g
+    GROUP BY f.g, f.reg, f.alpha
+),
+fold_scores AS (
+    SELECT c.candidate_id, CAST(k.k AS INTEGER) AS fold, e.rmse
+    FROM search_grid c CROSS JOIN range(10) k(k)
+    LEFT JOIN fold_err e ON e.fold = k.k AND e.reg = c.reg_param AND e.alpha = c.elastic_net_param
+),
+scores AS (
+    SELECT c.candidate_id, c.max_iter, c.reg_param, c.elastic_net_param, avg(s.rmse) AS cv_rmse
+    FROM search_grid c JOIN fold_scores s USING (candidate_id)
+    GROUP BY c.candidate_id, c.max_iter, c.reg_param, c.elastic_net_param
+),
+best AS (
+    SELECT reg_param, elastic_net_param FROM scores ORDER BY cv_rmse, candidate_id LIMIT 1
+)
+"""
+    )
+
+
+ELASTIC_NET_GRID_CV_SQL = _grid_cv(1, 300) + "SELECT candidate_id, max_iter, reg_param, cv_rmse FROM scores"
+
+CV_FOLD_RMSE_SQL = _grid_cv(1, 300) + "SELECT candidate_id, fold, rmse FROM fold_scores"
+
+POLYNOMIAL_GRID_CV_SQL = _grid_cv(2, 3000) + "SELECT candidate_id, max_iter, reg_param, cv_rmse FROM scores"
+
+_BEST_REG = "SELECT reg_param AS reg, 0.1 AS alpha FROM best"
+
+
+def _best_refit(degree: int, sweeps: int) -> str:
+    """The grid search, then a refit of the best penalty on all training rows."""
+    d = len(_xs(degree))
+    grid = _grid_cv(degree, sweeps)
+    return grid + f"""
+, mom_all AS (SELECT 0 AS g, {_moment_cols(d)} FROM tr),
+chains_all AS (SELECT 0 AS g, reg, alpha FROM ({_BEST_REG}))
+""" + _en_chain(d, "g", sweeps).replace("en(", "en_all(").replace("FROM en e", "FROM en_all e").replace(
+        "FROM chains", "FROM chains_all"
+    ).replace("JOIN mom m", "JOIN mom_all m").replace("fit AS", "fit_all AS")
+
+
+ELASTIC_NET_BEST_MODEL_SQL = _best_refit(1, 300) + f"""
+, tr_rmse AS (SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) AS train_rmse FROM tr r, fit_all f)
+SELECT t.term, t.value, f.reg AS reg_param, x.train_rmse
+FROM fit_all f, tr_rmse x,
+     (SELECT 'intercept' AS term, b AS value FROM fit_all
+      UNION ALL SELECT 'f1', w1 FROM fit_all
+      UNION ALL SELECT 'f2', w2 FROM fit_all
+      UNION ALL SELECT 'f3', w3 FROM fit_all) t
+"""
+
+POLYNOMIAL_BEST_MODEL_SQL = _best_refit(2, 3000) + f"""
+SELECT f.reg AS reg_param, (SELECT sqrt(avg(power(r.y - ({_pred(9)}), 2))) FROM tr r) AS train_rmse
+FROM fit_all f
+"""
+
+
+def _gd(steps: int) -> str:
+    """Prefix ending in ``gd`` (step, w1..w3, err) over all training rows."""
+    return _recursive(
+        PREPARED_CTE
+        + _rows_cte(1)
+        + """
+, raw AS (
+    SELECT avg(x1 * x1) AS a11, avg(x1 * x2) AS a12, avg(x1 * x3) AS a13, avg(x2 * x2) AS a22,
+           avg(x2 * x3) AS a23, avg(x3 * x3) AS a33, avg(x1 * y) AS b1, avg(x2 * y) AS b2,
+           avg(x3 * y) AS b3, avg(y * y) AS c
+    FROM tr
+),
+gd(step, w1, w2, w3) AS (
+    SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+    UNION ALL
+    SELECT g.step + 1,
+           g.w1 - (r.a11 * g.w1 + r.a12 * g.w2 + r.a13 * g.w3 - r.b1) / sqrt(g.step + 1.0),
+           g.w2 - (r.a12 * g.w1 + r.a22 * g.w2 + r.a23 * g.w3 - r.b2) / sqrt(g.step + 1.0),
+           g.w3 - (r.a13 * g.w1 + r.a23 * g.w2 + r.a33 * g.w3 - r.b3) / sqrt(g.step + 1.0)
+    FROM gd g, raw r WHERE g.step < """
+        + str(steps)
+        + """
+),
+final AS (SELECT w1, w2, w3 FROM gd WHERE step = """
+        + str(steps)
+        + ")\n"
+    )
+
+
+GD_WEIGHTS_SQL = _gd(100) + """
+SELECT 0 AS idx, w1 AS weight FROM final
+UNION ALL SELECT 1, w2 FROM final
+UNION ALL SELECT 2, w3 FROM final
+"""
+
+GD_ERROR_TRACE_SQL = _gd(100) + """
+SELECT CAST(g.step AS INTEGER) AS iteration,
+       sqrt(greatest(
+           g.w1 * (r.a11 * g.w1 + r.a12 * g.w2 + r.a13 * g.w3)
+         + g.w2 * (r.a12 * g.w1 + r.a22 * g.w2 + r.a23 * g.w3)
+         + g.w3 * (r.a13 * g.w1 + r.a23 * g.w2 + r.a33 * g.w3)
+         - 2 * (g.w1 * r.b1 + g.w2 * r.b2 + g.w3 * r.b3) + r.c, 0.0)) AS rmse
+FROM gd g, raw r WHERE g.step < 100
+"""
+
+GD_TEST_RMSE_SQL = _gd(100) + """
+SELECT (SELECT sqrt(avg(power(t.y - (f.w1 * t.x1 + f.w2 * t.x2 + f.w3 * t.x3), 2))) FROM te t, final f) AS test_rmse
+"""
+
+GRADIENT_DESCENT_HOLDOUT_SQL = _gd(100) + """
+SELECT t.line_id, t.y AS label, f.w1 * t.x1 + f.w2 * t.x2 + f.w3 * t.x3 AS prediction FROM te t, final f
+"""
+
+_FRESH_SCORING_TAIL = FRESH_PARSE_CTE.replace("WITH fresh_once AS", ", fresh_once AS", 1)
+
+FRESH_SONG_SCORING_SQL = ELASTIC_NET_COEFFICIENTS_SQL[: ELASTIC_NET_COEFFICIENTS_SQL.rindex("SELECT 'intercept'")] + (
+    _FRESH_SCORING_TAIL
+    + """
+SELECT q.request_id, q.received_at, f.b + f.w1 * q.features[1] + f.w2 * q.features[2] + f.w3 * q.features[3] AS prediction
+FROM requests q, fit f
+"""
+)
+
+GD_FRESH_SCORING_SQL = _gd(100) + _FRESH_SCORING_TAIL + """
+SELECT q.request_id, q.received_at, f.w1 * q.features[1] + f.w2 * q.features[2] + f.w3 * q.features[3] AS prediction
+FROM requests q, final f
+"""
+
+FRESH_SONG_TEST_RMSE_SQL = ELASTIC_NET_COEFFICIENTS_SQL[: ELASTIC_NET_COEFFICIENTS_SQL.rindex("SELECT 'intercept'")] + (
+    _FRESH_SCORING_TAIL
+    + """
+, known AS (
+    SELECT CAST(q.year - m.m AS DOUBLE) - (f.b + f.w1 * q.features[1] + f.w2 * q.features[2] + f.w3 * q.features[3]) AS e
+    FROM requests q, fit f, min_year m WHERE q.year IS NOT NULL
+)
+SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg(e * e)) AS rmse FROM known
+"""
+)
+
+
+def _gd_iteration_cv(max_steps: int) -> str:
+    return _recursive(
+        PREPARED_CTE
+        + _rows_cte(1)
+        + """
+, raw AS (
+    SELECT k.k AS g, avg(x1 * x1) AS a11, avg(x1 * x2) AS a12, avg(x1 * x3) AS a13, avg(x2 * x2) AS a22,
+           avg(x2 * x3) AS a23, avg(x3 * x3) AS a33, avg(x1 * y) AS b1, avg(x2 * y) AS b2, avg(x3 * y) AS b3
+    FROM tr, range(10) k(k) WHERE tr.fold <> k.k GROUP BY k.k
+),
+gd(g, step, w1, w2, w3) AS (
+    SELECT g, 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE FROM raw
+    UNION ALL
+    SELECT d.g, d.step + 1,
+           d.w1 - (r.a11 * d.w1 + r.a12 * d.w2 + r.a13 * d.w3 - r.b1) / sqrt(d.step + 1.0),
+           d.w2 - (r.a12 * d.w1 + r.a22 * d.w2 + r.a23 * d.w3 - r.b2) / sqrt(d.step + 1.0),
+           d.w3 - (r.a13 * d.w1 + r.a23 * d.w2 + r.a33 * d.w3 - r.b3) / sqrt(d.step + 1.0)
+    FROM gd d JOIN raw r ON r.g = d.g WHERE d.step < """
+        + str(max_steps)
+        + """
+),
+fold_err AS (
+    SELECT d.g, d.step, sqrt(avg(power(t.y - (d.w1 * t.x1 + d.w2 * t.x2 + d.w3 * t.x3), 2))) AS rmse
+    FROM gd d JOIN tr t ON t.fold = d.g
+    WHERE d.step IN (SELECT max_iter FROM search_grid)
+    GROUP BY d.g, d.step
+)
+SELECT CAST(m.max_iter AS INTEGER) AS max_iter, avg(e.rmse) AS cv_rmse
+FROM (SELECT DISTINCT max_iter FROM search_grid) m LEFT JOIN fold_err e ON e.step = m.max_iter
+GROUP BY m.max_iter
+"""
+    )
+
+
+GD_ITERATION_CV_SQL = _gd_iteration_cv(20)
