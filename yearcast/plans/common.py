@@ -78,13 +78,13 @@ class SplitStatistics:
         return merge_all((self.fold(j) for j in range(self.n_folds) if j != k), self.d)
 
 
-def split_statistics(
-    lines: DataFrame, degree: int = 1, seed: int = 1, n_folds: int = 10, train_share: float = 0.8
-) -> SplitStatistics:
-    """One pass: parse, de-duplicate, split and aggregate moments per fold.
+def narrow_rows(lines: DataFrame, seed: int = 1, n_folds: int = 10, train_share: float = 0.8) -> DataFrame:
+    """Valid lines, each line_id once, reduced to what the regressions need.
 
-    Labels are aggregated as the raw year and shifted by the global minimum
-    year afterwards; a shift changes only the label mean.
+    Columns: ``line_id``, ``year`` (INT), ``y`` (field 1 as DOUBLE, not
+    shifted), ``features`` (fields 2 to 4), ``is_train``, ``fold``.  ``y``
+    and ``features`` are null for valid lines with fewer than four fields,
+    which still count toward the smallest year.
     """
     v = F.col("value")
     feats = song_features(v, "double")
@@ -98,7 +98,15 @@ def split_statistics(
         )
         .transform(drop_copies)
     )
-    split = keyed_split(narrow, "line_id", train_share, seed, n_folds)
+    return keyed_split(narrow, "line_id", train_share, seed, n_folds)
+
+
+def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10) -> SplitStatistics:
+    """Moments per fold and of the test side, and the smallest year, in one aggregate.
+
+    Labels are aggregated as the raw year and shifted by the minimum
+    afterwards; a shift changes only the label mean.
+    """
     group = (
         F.when(F.col("y").isNull(), F.lit(SHORT_GROUP))
         .when(F.col("is_train"), F.col("fold"))
@@ -106,7 +114,7 @@ def split_statistics(
     )
     xs = feature_columns(F.col("features"), degree)
     moments, rows = collect_moments(
-        split, xs, F.col("y"), by=group, extra=[F.min("year").alias("g_min_year")]
+        narrow, xs, F.col("y"), by=group, extra=[F.min("year").alias("g_min_year")]
     )
     mins = [r["g_min_year"] for r in rows if r["g_min_year"] is not None]
     min_year = min(mins) if mins else None
@@ -118,6 +126,31 @@ def split_statistics(
     return SplitStatistics(min_year, folds, test, d, n_folds, sizes)
 
 
+def split_statistics(
+    lines: DataFrame, degree: int = 1, seed: int = 1, n_folds: int = 10, train_share: float = 0.8
+) -> SplitStatistics:
+    """One pass over raw lines: parse, de-duplicate, split and aggregate moments."""
+    return statistics_of(narrow_rows(lines, seed, n_folds, train_share), degree, n_folds)
+
+
+def write_narrow(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Write :func:`narrow_rows` once and read it back (lineage cut, no re-parse)."""
+    narrow_rows(lines).write.parquet(f"{out}/narrow")
+    return spark.read.parquet(f"{out}/narrow")
+
+
+def labelled(narrow: DataFrame, min_year: int) -> DataFrame:
+    """Prepared rows ``line_id, label, features`` (plus split columns) from a narrow table."""
+    return narrow.where(F.col("y").isNotNull()).select(
+        "line_id",
+        (F.col("y") - F.lit(float(min_year))).alias("label"),
+        "features",
+        "year",
+        "is_train",
+        "fold",
+    )
+
+
 def prepared_split(
     spark: SparkSession, lines: DataFrame, seed: int = 1, n_folds: int = 10, persist: bool = True
 ) -> tuple[DataFrame, int | None]:

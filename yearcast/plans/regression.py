@@ -22,17 +22,17 @@ from yearcast.models.stages import GradientDescentModel, LinearRegressionFit, So
 from yearcast.operators import profile as P
 from yearcast.operators.elastic_net import fit_elastic_net
 from yearcast.operators.gradient import descend_from_moments
-from yearcast.operators.split import keyed_split
 from yearcast.plans.common import (
     SplitStatistics,
     as_float_list,
+    labelled,
     song_lines,
     split_statistics,
+    statistics_of,
     terms_frame,
+    write_narrow,
 )
 from yearcast.session import new_work_dir, read_table
-from yearcast.sources import songs as S
-from yearcast.operators.dedupe import drop_copies
 
 log = logging.getLogger(__name__)
 
@@ -64,23 +64,17 @@ def scoring_pipeline(min_year: int, model) -> PipelineModel:
     return PipelineModel(stages=[SongLineFeaturizer(offset=float(min_year)), model])
 
 
-def test_rows(spark: SparkSession, lines: DataFrame, min_year: int, with_year: bool = False) -> DataFrame:
-    """Prepared test-side rows; the split filter is pushed below the de-duplication."""
-    v = F.col("value")
-    cols = [
-        "line_id",
-        (S.T.first_field(v).try_cast("double") - F.lit(float(min_year))).alias("label"),
-        S.song_features(v, "double").alias("features"),
-    ]
-    if with_year:
-        cols.append(S.song_year(v).alias("year"))
-    rows = (
-        S.valid_song_lines(lines.select("line_id", "value"))
-        .select(*cols)
-        .where(F.size("features") == S.N_FEATURES)
-        .transform(drop_copies)
-    )
-    return keyed_split(rows).where(~F.col("is_train"))
+def _narrow_job(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, SplitStatistics]:
+    """Write the narrow table once; statistics and test rows both read it."""
+    narrow = write_narrow(spark, song_lines(spark, root), out)
+    st = statistics_of(narrow)
+    if st.min_year is None:
+        raise ValueError("the song table holds no valid line")
+    return narrow, st
+
+
+def test_side(narrow: DataFrame, min_year: int) -> DataFrame:
+    return labelled(narrow, min_year).where(~F.col("is_train"))
 
 
 def _stats(spark: SparkSession, root: str, degree: int = 1) -> SplitStatistics:
@@ -121,13 +115,12 @@ def elastic_net_holdout(spark: SparkSession, root: str, out: str | None = None)
     Saves the fitted pipeline (raw line to prediction) and logs the training
     RMSE, which the saved model also carries.
     """
-    lines = song_lines(spark, root)
-    st = _stats(spark, root)
+    out = out or new_work_dir(spark, "elastic_net_holdout")
+    narrow, st = _narrow_job(spark, root, out)
     model = linear_fit(st)
     log.info("elastic net training RMSE %.6f", model.getOrDefault(model.trainRmse))
-    out = out or new_work_dir(spark, "elastic_net_holdout")
     scoring_pipeline(st.min_year, model).save(f"{out}/pipeline")
-    return model.transform(test_rows(spark, lines, st.min_year)).select("line_id", "label", "prediction")
+    return model.transform(test_side(narrow, st.min_year)).select("line_id", "label", "prediction")
 
 
 def elastic_net_path(spark: SparkSession, root: str) -> DataFrame:
@@ -147,10 +140,9 @@ def elastic_net_path(spark: SparkSession, root: str) -> DataFrame:
 
 def residuals_by_year_band(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the elastic-net model per named (overlapping) year band."""
-    lines = song_lines(spark, root)
-    st = _stats(spark, root)
+    narrow, st = _narrow_job(spark, root, new_work_dir(spark, "residuals_by_year_band"))
     model = linear_fit(st)
-    scored = model.transform(test_rows(spark, lines, st.min_year, with_year=True)).select(
+    scored = model.transform(test_side(narrow, st.min_year)).select(
         "year", ((F.col("label") - F.col("prediction")) ** 2).alias("sq_err")
     )
     return P.band_error(scored, read_table(spark, root, "year_bands"))
@@ -174,20 +166,10 @@ def elastic_net_capped_fit(spark: SparkSession, root: str, max_iter: int = 10) -
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import LinearRegression
 
-    lines = song_lines(spark, root)
-    st = _stats(spark, root)
-    v = F.col("value")
-    rows = (
-        S.valid_song_lines(lines.select("line_id", "value"))
-        .select(
-            "line_id",
-            (S.T.first_field(v).try_cast("double") - F.lit(float(st.min_year))).alias("label"),
-            S.song_features(v, "double").alias("f"),
-        )
-        .where(F.size("f") == S.N_FEATURES)
-        .transform(drop_copies)
+    narrow, st = _narrow_job(spark, root, new_work_dir(spark, "elastic_net_capped_fit"))
+    train = labelled(narrow, st.min_year).where(F.col("is_train")).select(
+        "label", array_to_vector("features").alias("features")
     )
-    train = keyed_split(rows).where(F.col("is_train")).select("label", array_to_vector("f").alias("features"))
     lr = LinearRegression(maxIter=max_iter, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET_PARAM)
     fit = lr.fit(train)
     s = fit.summary
@@ -227,11 +209,10 @@ def gradient_descent_holdout(spark: SparkSession, root: str, out: str | None = N
 
     Saves the pipeline and the training error trace beside it.
     """
-    lines = song_lines(spark, root)
-    st = _stats(spark, root)
-    model = gd_fit(st)
     out = out or new_work_dir(spark, "gradient_descent_holdout")
+    narrow, st = _narrow_job(spark, root, out)
+    model = gd_fit(st)
     scoring_pipeline(st.min_year, model).save(f"{out}/pipeline")
     trace = [(i, float(e)) for i, e in enumerate(model.getTrainingError())]
     spark.createDataFrame(trace, "iteration int, rmse double").write.parquet(f"{out}/error_trace")
-    return model.transform(test_rows(spark, lines, st.min_year)).select("line_id", "label", "prediction")
+    return model.transform(test_side(narrow, st.min_year)).select("line_id", "label", "prediction")
