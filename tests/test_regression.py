@@ -219,3 +219,14 @@ def test_moments_merge_and_aggregate(spark):
     assert np.allclose(total.mean, ref.mean) and np.allclose(total.cov, ref.cov)
     w = np.array([0.5, 0.5])
     assert abs(total.mse(w, 0.3) - np.mean((y - x @ w - 0.3) ** 2)) < 1e-10
+
+
+def test_finished_grid_reruns_with_the_same_state(spark, sf001, scratch_dir):
+    rows = tuning.elastic_net_grid_cv(spark, sf001, state=scratch_dir).collect()
+    again = tuning.elastic_net_grid_cv(spark, sf001, state=scratch_dir).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
+    winner = min(rows, key=lambda r: (r["cv_rmse"], r["candidate_id"]))
+    best = spark.read.parquet(f"{scratch_dir}/best").first()
+    assert best["candidate_id"] == winner["candidate_id"]
+    assert best["reg_param"] == winner["reg_param"] and best["train_rmse"] > 0
+    assert spark.read.parquet(f"{scratch_dir}/fold_scores").count() == 250

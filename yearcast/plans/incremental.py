@@ -1,6 +1,7 @@
 """File-by-file loading of song lines into the typed song table.
 
-Delivered files are loaded in batches.  Each batch parses its files, keeps
+Delivered files are loaded one by one (or in batches of ``files_per_batch``
+for deliveries of many small files).  Each batch parses its files, keeps
 each line_id once, and writes typed rows and quarantined lines to a fresh
 folder of its own; only then is a manifest entry appended that lists the
 batch's files and folder.  The manifest is the table's commit record:
@@ -55,7 +56,7 @@ def load_incrementally(
     spark: SparkSession,
     lines: DataFrame,
     state: str,
-    files_per_batch: int = 16,
+    files_per_batch: int = 1,
     stop_after: int | None = None,
     fail_before_commit: bool = False,
 ) -> DataFrame:

@@ -30,7 +30,7 @@ from yearcast.operators.gradient import descend_from_moments
 from yearcast.operators.moments import Moments
 from yearcast.plans.common import SplitStatistics, song_lines, split_statistics, terms_frame
 from yearcast.plans.regression import FEATURE_TERMS, linear_fit
-from yearcast.session import new_work_dir, read_table
+from yearcast.session import new_work_dir, path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -203,10 +203,22 @@ def _grid_frame(spark: SparkSession, grid: list[dict], scores: dict[int, list])
 
 
 def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) -> DataFrame:
+    """Score the grid, then refit the best candidate on all training rows.
+
+    The refit is saved as ``state/best_model`` and its training RMSE is
+    recorded in the one-row table ``state/best``.
+    """
+    state = state or new_work_dir(spark, f"grid_cv_deg{degree}")
     grid, scores, st, state = run_grid(spark, root, degree, state)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], best["elastic_net_param"])
-    model.save(f"{state}/best_model")
+    if not path_exists(spark, f"{state}/best_model"):
+        model.save(f"{state}/best_model")
+    if not path_exists(spark, f"{state}/best"):
+        summary = [(best["candidate_id"], float(best["reg_param"]), float(model.getOrDefault(model.trainRmse)))]
+        spark.createDataFrame(summary, "candidate_id int, reg_param double, train_rmse double").write.parquet(
+            f"{state}/best"
+        )
     log.info(
         "best candidate %s (reg_param %s): training RMSE %.6f",
         best["candidate_id"], best["reg_param"], model.getOrDefault(model.trainRmse),
@@ -232,10 +244,12 @@ def cv_fold_rmse(spark: SparkSession, root: str, state: str | None = None) -> Da
 
 
 def _best_model(spark: SparkSession, root: str, degree: int, state: str | None):
+    state = state or new_work_dir(spark, f"best_model_deg{degree}")
     grid, scores, st, state = run_grid(spark, root, degree, state)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], 0.1)
-    model.save(f"{state}/chosen_model")
+    if not path_exists(spark, f"{state}/chosen_model"):
+        model.save(f"{state}/chosen_model")
     return best, model
 
 

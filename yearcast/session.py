@@ -54,6 +54,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/yearcast/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the session's file system."""
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
