@@ -137,3 +137,21 @@ def test_notebook_view_strips_quotes(spark):
     df = lines_frame(spark, ['"2001","0.5",0.25,0.75,junk', "2001,0.5", '2001.5,"1",2,3'])
     rows = {r["line_id"]: tuple(r)[1:] for r in S.songs_view_rows(df).collect()}
     assert rows == {0: (2001.0, 0.5, 0.25, 0.75), 2: (2001.5, 1.0, 2.0, 3.0)}
+
+
+def test_parse_keeps_every_row_with_its_reason(spark):
+    df = lines_frame(spark, ODD_LINES)
+    rows = {r["line_id"]: (r["reason"], r["year"]) for r in S.parse_song_lines(df).collect()}
+    assert len(rows) == len(ODD_LINES)
+    for i, v in enumerate(ODD_LINES):
+        year, _, reason = brute.song_line(v)
+        assert rows[i] == (reason, year)
+
+
+def test_fresh_quarantine_holds_the_rest(spark, odd):
+    raw = spark.read.parquet(f"{odd}/fresh_song_lines.parquet")
+    good = {r["request_id"] for r in S.fresh_typed(raw).collect()}
+    bad = {r["request_id"]: r["reason"] for r in S.fresh_quarantine(raw).collect()}
+    assert not good & set(bad)
+    assert good | set(bad) == {r["request_id"] for r in raw.select("request_id").collect()}
+    assert set(bad.values()) <= {"empty", "bad_field", "year_range"}

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.functions import text as T
-from yearcast.functions.vectors import dot_fixed, poly_expand, poly_terms
+from yearcast.functions.vectors import dot_fixed, poly_expand
 from yearcast.operators.elastic_net import fit_elastic_net
 from yearcast.operators.gradient import descend_from_moments, descend_per_iteration
 from yearcast.operators.moments import collect_moments
@@ -293,8 +293,3 @@ class LabelShift(Estimator, HasInputCol, DefaultParamsReadable, DefaultParamsWri
         if low is None:
             raise ValueError("cannot fit a label shift on an empty or all-null column")
         return LabelShiftModel(inputCol=self.getInputCol(), outputCol=self.getOrDefault(self.outputCol), offset=float(low))
-
-
-def poly_width(width: int, degree: int) -> int:
-    """Number of monomials of degree 1..``degree`` in ``width`` variables."""
-    return len(poly_terms(width, degree))

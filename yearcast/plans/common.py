@@ -7,10 +7,10 @@ global minimum year) in a single grouped aggregate.  Every fit, every
 cross-validation score and every RMSE of the regression jobs is then derived
 on the driver from those few rows.
 
-Row-level outputs (holdout predictions, gradient terms) use
-``prepared_split``: the prepared rows with their split, written once to the
-job's work folder so later passes read a narrow Parquet table instead of
-re-parsing text.
+Jobs that also return rows (holdout predictions) write the same narrow,
+de-duplicated rows once with ``write_narrow`` and compute both the
+statistics and the predictions from that table, so the text is parsed and
+shuffled once.
 """
 
 from __future__ import annotations
@@ -26,11 +26,9 @@ from yearcast.operators.dedupe import drop_copies
 from yearcast.operators.moments import Moments, collect_moments, merge_all
 from yearcast.operators.split import keyed_split
 from yearcast.functions import text as T
-from yearcast.session import new_work_dir, read_table
+from yearcast.session import read_table
 from yearcast.sources.songs import (
     N_FEATURES,
-    min_valid_year,
-    prepared_rows,
     song_features,
     song_year,
     valid_song_lines,
@@ -163,29 +161,6 @@ def labelled(narrow: DataFrame, min_year: int) -> DataFrame:
     )
 
 
-def prepared_split(
-    spark: SparkSession, lines: DataFrame, seed: int = 1, n_folds: int = 10, persist: bool = True
-) -> tuple[DataFrame, int | None]:
-    """Prepared rows with ``is_train`` and ``fold``, and the min year.
-
-    With ``persist`` the rows are written to a fresh work folder and read
-    back, which cuts the lineage (no re-parse on later passes, nothing to
-    recompute after a lost executor).
-    """
-    min_year = min_valid_year(lines)
-    if min_year is None:
-        empty = spark.createDataFrame(
-            [], "line_id bigint, label double, features array<double>, is_train boolean, fold int"
-        )
-        return empty, None
-    rows = keyed_split(prepared_rows(lines, min_year), "line_id", 0.8, seed, n_folds)
-    if not persist:
-        return rows, min_year
-    path = new_work_dir(spark, "prepared") + "/rows"
-    rows.write.parquet(path)
-    return spark.read.parquet(path), min_year
-
-
 def terms_frame(spark: SparkSession, names: list[str], values) -> DataFrame:
     """A small ``term, value`` result table."""
     data = [(n, float(v)) for n, v in zip(names, values)]
