@@ -61,11 +61,15 @@ TYPED_SONG_COLS = ["line_id", "year", "features"]
 QUARANTINE_COLS = ["line_id", "source_file", "line_no", "value", "reason"]
 
 
-def classify_song_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id with ``ok`` and either typed or quarantine columns."""
+def classify_song_lines(lines: DataFrame, drop: bool = True) -> DataFrame:
+    """``ok`` and either typed or quarantine columns for every line.
+
+    With ``drop`` copies are removed (one row per line_id); a stream passes
+    ``drop=False`` and de-duplicates with its state store instead.
+    """
     v = F.col("value")
     ok = S.song_valid(v)
-    return (
+    classified = (
         lines.select("line_id", "source_file", "line_no", "value")
         .withColumn("ok", ok)
         .select(
@@ -78,8 +82,8 @@ def classify_song_lines(lines: DataFrame) -> DataFrame:
             F.when(~F.col("ok"), v).alias("value"),
             F.when(~F.col("ok"), S.song_reason(v)).alias("reason"),
         )
-        .transform(drop_copies)
     )
+    return classified.transform(drop_copies) if drop else classified
 
 
 def ingest_song_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

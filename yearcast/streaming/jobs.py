@@ -3,6 +3,8 @@
 Each job reads a Parquet table (a folder of files, or one file) as a file
 stream, keeps progress in a checkpoint folder and writes through Spark's
 file sink, whose commit log makes appends exactly-once across restarts.
+Valid and invalid rows leave one query through one sink partitioned by
+``side``, so the source is read and de-duplicated once.
 Copies of a line (same ``line_id`` / ``request_id``) are dropped with
 stateful de-duplication, so a copy arriving in a later micro-batch adds
 nothing.  No watermark is set: late rows are kept, never dropped.  Because
@@ -24,6 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.operators.profile import year_profile
+from yearcast.plans.ingest import (
+    QUARANTINE,
+    QUARANTINE_COLS,
+    TYPED,
+    TYPED_SONG_COLS,
+    classify_song_lines,
+    with_side,
+)
 from yearcast.session import new_work_dir, table_path
 from yearcast.sources import songs as S
 
@@ -58,41 +68,41 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _append(df: DataFrame, out: str, checkpoint: str):
+# --- ingest --------------------------------------------------------------
+
+
+def _append_split(df: DataFrame, out: str, checkpoint: str):
+    """One file sink for both sides, partitioned into ``side=typed`` / ``side=quarantine``."""
     return (
         df.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("side")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(out)
     )
 
 
-# --- ingest --------------------------------------------------------------
+def _side(path: str, spark: SparkSession, side: str, cols: list[str]) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("side") == F.lit(side)).select(*cols)
 
 
 def stream_song_ingest(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Stream lines into the typed song table and its quarantine under ``state``."""
+    """Stream lines into the typed song table and its quarantine under ``state``.
+
+    One query: each micro-batch is classified, copies of a line_id already
+    seen (in this or any earlier batch) are dropped by the state store, and
+    both sides go to one exactly-once file sink split by ``side``.
+    """
     prefer_rocksdb(spark)
     lines = table_stream(spark, source, max_files_per_trigger)
-    v = F.col("value")
-    typed = (
-        lines.where(S.song_valid(v))
-        .select("line_id", S.song_year(v).alias("year"), S.song_features(v).alias("features"))
-        .dropDuplicates(["line_id"])
-    )
-    bad = (
-        lines.where(~S.song_valid(v))
-        .select("line_id", "source_file", "line_no", "value", S.song_reason(v).alias("reason"))
-        .dropDuplicates(["line_id"])
-    )
-    q1 = _append(typed, f"{state}/typed", f"{state}/checkpoints/typed")
-    q2 = _append(bad, f"{state}/quarantine", f"{state}/checkpoints/quarantine")
-    _run(q1)
-    _run(q2)
-    return spark.read.parquet(f"{state}/typed"), spark.read.parquet(f"{state}/quarantine")
+    classified = with_side(classify_song_lines(lines, drop=False)).dropDuplicates(["line_id"])
+    _run(_append_split(classified, f"{state}/songs", f"{state}/checkpoints/songs"))
+    typed = _side(f"{state}/songs", spark, TYPED, TYPED_SONG_COLS)
+    bad = _side(f"{state}/songs", spark, QUARANTINE, QUARANTINE_COLS)
+    return typed, bad
 
 
 def song_lines_stream_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -172,25 +182,29 @@ def stream_scoring(
 ) -> DataFrame:
     """Score a stream of requests with a saved pipeline, once per request_id.
 
-    Invalid requests go to ``state/quarantine``; predictions are appended to
-    ``state/predictions``.
+    One query with one de-duplication state: valid requests get a
+    prediction, invalid ones a reason, and both are appended to one file
+    sink split by ``side`` (predictions under ``side=typed``).
     """
     prefer_rocksdb(spark)
     pipe = PipelineModel.load(pipeline_path)
     req = table_stream(spark, source, max_files_per_trigger)
     v = F.col("value")
-    good = req.where(S.scoring_valid(v)).dropDuplicates(["request_id"])
-    scored = pipe.transform(good).select("request_id", "received_at", "prediction")
-    bad = (
-        req.where(~S.scoring_valid(v))
-        .select("request_id", "received_at", "source", "value", S.scoring_reason(v).alias("reason"))
-        .dropDuplicates(["request_id"])
+    ok = S.scoring_valid(v)
+    flagged = req.select("request_id", "received_at", "source", "value", ok.alias("ok")).dropDuplicates(
+        ["request_id"]
+    )
+    scored = pipe.transform(flagged).select(
+        "request_id",
+        "received_at",
+        F.when(F.col("ok"), F.col("prediction")).alias("prediction"),
+        F.when(~F.col("ok"), F.col("source")).alias("source"),
+        F.when(~F.col("ok"), F.col("value")).alias("value"),
+        F.when(~F.col("ok"), S.scoring_reason(v)).alias("reason"),
+        F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("side"),
     )
-    q1 = _append(scored, f"{state}/predictions", f"{state}/checkpoints/predictions")
-    q2 = _append(bad, f"{state}/quarantine", f"{state}/checkpoints/quarantine")
-    _run(q1)
-    _run(q2)
-    return spark.read.parquet(f"{state}/predictions")
+    _run(_append_split(scored, f"{state}/requests", f"{state}/checkpoints/requests"))
+    return _side(f"{state}/requests", spark, TYPED, ["request_id", "received_at", "prediction"])
 
 
 def fresh_song_scoring_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
