@@ -63,11 +63,12 @@ def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     Position k is field k + 1 of valid lines; long lines add positions held
     by few lines.
     """
-    lines = valid_song_lines(song_lines(spark, root).select("line_id", "value"))
+    # Copies are removed on the raw text: the parsed arrays would be as large,
+    # and floating-point arrays as grouping keys need a costly normalisation.
+    lines = valid_song_lines(song_lines(spark, root).select("line_id", "value")).transform(drop_copies)
     valid = lines.select(
-        "line_id",
         F.slice(T.split_fields("value"), 2, 1 << 30).try_cast("array<double>").alias("vals"),
-    ).transform(drop_copies)
+    )
     return P.position_profile(valid, "vals", first_position=1)
 
 
