@@ -110,6 +110,7 @@ MODEL_CASES = {
     "fresh_song_scoring": (scoring.fresh_song_scoring, R.FRESH_SONG_SCORING_SQL),
     "gd_fresh_scoring": (scoring.gd_fresh_scoring, R.GD_FRESH_SCORING_SQL),
     "fresh_song_test_rmse": (scoring.fresh_song_test_rmse, R.FRESH_SONG_TEST_RMSE_SQL),
+    "elastic_net_fold_coefficients": (tuning.elastic_net_fold_coefficients, R.ELASTIC_NET_FOLD_COEFFICIENTS_SQL),
 }
 
 

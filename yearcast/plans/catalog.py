@@ -23,7 +23,7 @@ JOBS = {
         regression.polynomial_elastic_net_fit, regression.elastic_net_capped_fit, regression.gd_weights,
         regression.gd_error_trace, regression.gd_test_rmse, regression.gradient_descent_holdout,
         tuning.elastic_net_grid_cv, tuning.cv_fold_rmse, tuning.elastic_net_best_model, tuning.polynomial_grid_cv,
-        tuning.polynomial_best_model, tuning.gd_iteration_cv,
+        tuning.polynomial_best_model, tuning.gd_iteration_cv, tuning.elastic_net_fold_coefficients,
         scoring.fresh_song_scoring, scoring.gd_fresh_scoring, scoring.fresh_song_test_rmse,
         incremental.song_lines_incremental_load, quality.song_repeated_texts, quality.bank_reason_summary,
         streaming.song_lines_stream_ingest, streaming.song_profile_stream, streaming.fresh_song_scoring_stream,

@@ -404,8 +404,8 @@ chains AS (SELECT 0 AS g, reg, alpha FROM ({regs_sql}))
     )
 
 
-_EN_DEFAULT = "SELECT 0.1 AS reg, 0.1 AS alpha"
-_EN_GRID_REGS = "SELECT DISTINCT reg_param AS reg, 0.1 AS alpha FROM search_grid"
+_EN_DEFAULT = "SELECT 0.1::DOUBLE AS reg, 0.1::DOUBLE AS alpha"
+_EN_GRID_REGS = "SELECT DISTINCT reg_param AS reg, 0.1::DOUBLE AS alpha FROM search_grid"
 
 ELASTIC_NET_COEFFICIENTS_SQL = _fit_on_training(1, _EN_DEFAULT, 300) + """
 SELECT 'intercept' AS term, b AS value FROM fit
@@ -493,7 +493,7 @@ CV_FOLD_RMSE_SQL = _grid_cv(1, 300) + "SELECT candidate_id, fold, rmse FROM fold
 
 POLYNOMIAL_GRID_CV_SQL = _grid_cv(2, 3000) + "SELECT candidate_id, max_iter, reg_param, cv_rmse FROM scores"
 
-_BEST_REG = "SELECT reg_param AS reg, 0.1 AS alpha FROM best"
+_BEST_REG = "SELECT reg_param AS reg, 0.1::DOUBLE AS alpha FROM best"
 
 
 def _best_refit(degree: int, sweeps: int) -> str:
@@ -639,3 +639,23 @@ GROUP BY m.max_iter
 
 
 GD_ITERATION_CV_SQL = _gd_iteration_cv(20)
+
+
+ELASTIC_NET_FOLD_COEFFICIENTS_SQL = _recursive(
+    PREPARED_CTE
+    + _rows_cte(1)
+    + f"""
+, mom AS (
+    SELECT k.k AS g, {_moment_cols(3)}
+    FROM tr, range(10) k(k) WHERE tr.fold <> k.k GROUP BY k.k
+),
+chains AS (SELECT g, 0.1::DOUBLE AS reg, 0.1::DOUBLE AS alpha FROM mom)
+"""
+    + _en_chain(3, "g", 300)
+    + f"""
+SELECT CAST(f.g AS INTEGER) AS fold, f.reg AS reg_param, f.b AS intercept, f.w1, f.w2, f.w3,
+       CAST(m.n AS BIGINT) AS n_train,
+       (SELECT sqrt(avg(power(r.y - ({_pred(3)}), 2))) FROM tr r WHERE r.fold = f.g) AS fold_rmse
+FROM fit f JOIN mom m ON m.g = f.g
+"""
+)

@@ -297,3 +297,35 @@ def gd_iteration_cv(
     recorder.flush()
     data = [(m, mean_score(done[m])) for m in iters]
     return spark.createDataFrame(data, "max_iter int, cv_rmse double")
+
+
+def elastic_net_fold_coefficients(
+    spark: SparkSession, root: str, reg: float = 0.1, alpha: float = 0.1
+) -> DataFrame:
+    """The elastic-net model refitted on each cross-validation training set.
+
+    One row per fold 0 to 9: the fold, the penalty, the intercept and weights
+    fitted on training rows outside the fold, how many rows that was, and
+    the RMSE on the fold itself.  Weights that swing between folds mark an
+    unstable model.  All ten fits come from the one statistics pass.
+    """
+    st = statistics_for_run(spark, root)
+    out = []
+    for k in range(st.n_folds):
+        rest, held = st.train_without(k), st.fold(k)
+        if rest.n == 0:
+            out.append((k, float(reg), None, None, None, None, 0, held.rmse(np.zeros(st.d), 0.0) if held.n else None))
+            continue
+        w, b = fit_elastic_net(rest, reg, alpha)
+        out.append((k, float(reg), b, *[float(x) for x in w], int(rest.n), held.rmse(w, b)))
+    return spark.createDataFrame(
+        out,
+        "fold int, reg_param double, intercept double, w1 double, w2 double, w3 double, n_train bigint, fold_rmse double",
+    )
+
+
+def statistics_for_run(spark: SparkSession, root: str, degree: int = 1) -> SplitStatistics:
+    st = split_statistics(song_lines(spark, root), degree)
+    if st.min_year is None:
+        raise ValueError("the song table holds no valid line")
+    return st
