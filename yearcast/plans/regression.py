@@ -157,8 +157,12 @@ def polynomial_elastic_net_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elastic_net_capped_fit(spark: SparkSession, root: str, max_iter: int = 10) -> DataFrame:
-    """Spark ML's own solver stopped after ``max_iter`` iterations, as the
-    original program ran it (L-BFGS / OWL-QN under default settings).
+    """Spark ML's own solver stopped after ``max_iter`` iterations.
+
+    ``LinearRegression`` with only the penalty and the iteration cap set
+    (L-BFGS / OWL-QN, standardisation and intercept at their defaults), so
+    the result shows where the capped solver stands against the exact
+    minimiser of :func:`elastic_net_coefficients`.
 
     Rows: intercept, f1..f3, then the training RMSE and iteration count the
     solver reports.
