@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from yearcast.plans import features, ingest, profile, regression, scoring, tuning
+from yearcast.plans import features, ingest, profile, quality, regression, scoring, tuning
 from yearcast.plans import reference_sql as R
 
 from .conftest import data_root
@@ -45,6 +45,8 @@ CASES = {
     "linear_predict_fixed": (features.linear_predict_fixed, R.LINEAR_PREDICT_FIXED_SQL, False),
     "gradient_terms": (features.gradient_terms, R.GRADIENT_TERMS_SQL, False),
     "gradient_sum": (features.gradient_sum, R.GRADIENT_SUM_SQL, False),
+    "song_repeated_texts": (quality.song_repeated_texts, R.SONG_REPEATED_TEXTS_SQL, False),
+    "bank_reason_summary": (quality.bank_reason_summary, R.BANK_REASON_SUMMARY_SQL, False),
 }
 
 

@@ -659,3 +659,19 @@ SELECT CAST(f.g AS INTEGER) AS fold, f.reg AS reg_param, f.b AS intercept, f.w1,
 FROM fit f JOIN mom m ON m.g = f.g
 """
 )
+
+SONG_REPEATED_TEXTS_SQL = SONG_PARSE_CTE + """
+, valid AS (SELECT line_id, source_file, line_no, value FROM song_status WHERE reason IS NULL),
+shared AS (SELECT value, count(*) AS n FROM valid GROUP BY value HAVING count(*) > 1)
+SELECT v.line_id, v.source_file, v.line_no, v.value, CAST(s.n AS BIGINT) AS n_ids
+FROM valid v JOIN shared s USING (value)
+"""
+
+BANK_REASON_SUMMARY_SQL = BANK_PARSE_CTE + """
+SELECT source_file, reason, CAST(count(*) AS BIGINT) AS n
+FROM bank_status WHERE reason IS NOT NULL GROUP BY source_file, reason
+"""
+
+SONG_TEXT_FILES_SCAN_SQL = """
+SELECT DISTINCT source_file, line_no, regexp_replace(value, '\\r$', '') AS value FROM song_lines
+"""
