@@ -22,7 +22,7 @@ LINES = [
     '50;"ad;min";"married";"secondary";"no";100;"yes"',
     '40;"management";"married"',
     "",
-    '﻿"age";"job";"marital";"education";"default";"balance";"housing"',
+    '\ufeff"age";"job";"marital";"education";"default";"balance";"housing"',
     '69;"x";"y";"z";"no";1',
     '70;"x";"y";"z";"no";1',
     '"age";"job";"marital"',

@@ -23,7 +23,7 @@ ODD_LINES = [
     "2003,NaN,1,2",
     "2003,Infinity,1,2",
     " 1972,1,2,3",
-    "﻿2008,1,2,3",
+    "\ufeff2008,1,2,3",
     "1990,1,2,3\r",
     "",
     "   ",

@@ -32,7 +32,7 @@ def test_strip_quotes_removes_every_quote(spark):
 
 def test_number_rule(spark):
     values = ["1", "-2.5", " 3 ", "1.23450E-01", "\x00\x007\r", "NaN", "Infinity", "-Infinity",
-              '"1"', "", " ", " 1972", "﻿2008", "1.", ".5", "+4", "1e", "0x10", "2007.0"]
+              '"1"', "", " ", " 1972", "\ufeff2008", "1.", ".5", "+4", "1e", "0x10", "2007.0"]
     got = one(spark, T.is_number("v"), values)
     assert got == [brute.is_number(v) for v in values]
 
