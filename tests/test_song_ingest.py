@@ -22,7 +22,7 @@ ODD_LINES = [
     "2007.0,1.23450E-01,-1E+00,2",
     "2003,NaN,1,2",
     "2003,Infinity,1,2",
-    " 1972,1,2,3",
+    "\u00a01972,1,2,3",
     "\ufeff2008,1,2,3",
     "1990,1,2,3\r",
     "",

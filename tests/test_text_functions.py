@@ -32,14 +32,14 @@ def test_strip_quotes_removes_every_quote(spark):
 
 def test_number_rule(spark):
     values = ["1", "-2.5", " 3 ", "1.23450E-01", "\x00\x007\r", "NaN", "Infinity", "-Infinity",
-              '"1"', "", " ", " 1972", "\ufeff2008", "1.", ".5", "+4", "1e", "0x10", "2007.0"]
+              '"1"', "", " ", "\u00a01972", "\ufeff2008", "1.", ".5", "+4", "1e", "0x10", "2007.0"]
     got = one(spark, T.is_number("v"), values)
     assert got == [brute.is_number(v) for v in values]
 
 
 def test_whole_line_rule_matches_per_field_rule(spark):
     rng = random.Random(7)
-    pieces = ["1", "-0.5", " 2 ", "", "NaN", '"3"', "1E-2", "x", "\t4", "2007.0", " 5"]
+    pieces = ["1", "-0.5", " 2 ", "", "NaN", '"3"', "1E-2", "x", "\t4", "2007.0", "\u00a05"]
     lines = []
     for _ in range(400):
         k = rng.randint(0, 8)
