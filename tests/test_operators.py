@@ -133,3 +133,39 @@ def test_polynomial_stage(spark):
     df = vec_frame(spark, [([2.0, 3.0, 5.0], [])])
     out = PolynomialFeatures(inputCol="a", outputCol="p").transform(df).first()["p"]
     assert out == [2.0, 4.0, 3.0, 6.0, 9.0, 5.0, 10.0, 15.0, 25.0]
+
+
+def test_estimators_work_with_spark_ml_tuning(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    # Made-up song lines with a known linear signal.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(400):
+        x = rng.normal(size=3)
+        rows.append((i, f"{int(1990 + 3 * x[0] - 2 * x[1] + rng.normal()):d},{x[0]:.6f},{x[1]:.6f},{x[2]:.6f}"))
+    lines = spark.createDataFrame(rows, "line_id bigint, value string")
+    est = ElasticNetRegression()
+    pipe = Pipeline(stages=[SongLineFeaturizer(offset=1980.0), est])
+    grid = ParamGridBuilder().addGrid(est.regParam, [0.01, 5.0]).build()
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=RegressionEvaluator(), numFolds=3, seed=3)
+    fitted = cv.fit(lines)
+    assert fitted.avgMetrics[0] < fitted.avgMetrics[1]
+    best = fitted.bestModel.stages[-1]
+    assert best.getOrDefault(best.regParam) == 0.01
+    w = best.weights()
+    assert abs(w[0] - 3) < 0.3 and abs(w[1] + 2) < 0.3 and abs(w[2]) < 0.3
+    gd = CrossValidator(
+        estimator=Pipeline(stages=[SongLineFeaturizer(offset=1980.0), GradientDescentRegression(maxIter=5)]),
+        estimatorParamMaps=ParamGridBuilder().build(), evaluator=RegressionEvaluator(), numFolds=2,
+    ).fit(lines)
+    assert len(gd.avgMetrics) == 1
+
+
+def test_typed_width_parameter(spark):
+    from yearcast.sources.songs import typed_songs
+
+    df = spark.createDataFrame([(1, "2001,1,2,3,4,5"), (2, "2002,1")], "line_id bigint, value string")
+    got = {r["line_id"]: r["features"] for r in typed_songs(df, n_features=4).collect()}
+    assert got == {1: [1.0, 2.0, 3.0, 4.0], 2: [1.0]}

@@ -89,12 +89,16 @@ def valid_song_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(song_valid(F.col(value_col)))
 
 
-def typed_songs(lines: DataFrame) -> DataFrame:
-    """The typed song table: ``line_id, year, features``, each line_id once."""
+def typed_songs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """The typed song table: ``line_id, year, features``, each line_id once.
+
+    ``features`` holds the ``n_features`` fields after the year (fewer when
+    the line is shorter) as FLOAT.
+    """
     v = F.col("value")
     return (
         valid_song_lines(lines.select("line_id", "value"))
-        .select("line_id", song_year(v).alias("year"), song_features(v).alias("features"))
+        .select("line_id", song_year(v).alias("year"), song_features(v, "float", n_features).alias("features"))
         .transform(drop_copies)
     )
 
