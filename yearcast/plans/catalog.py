@@ -26,6 +26,7 @@ JOBS = {
         tuning.polynomial_best_model, tuning.gd_iteration_cv, tuning.elastic_net_fold_coefficients,
         scoring.fresh_song_scoring, scoring.gd_fresh_scoring, scoring.fresh_song_test_rmse,
         incremental.song_lines_incremental_load, quality.song_repeated_texts, quality.bank_reason_summary,
+        quality.fresh_request_lateness,
         streaming.song_lines_stream_ingest, streaming.song_profile_stream, streaming.fresh_song_scoring_stream,
     ]
 }
