@@ -230,3 +230,13 @@ def test_finished_grid_reruns_with_the_same_state(spark, sf001, scratch_dir):
     assert best["candidate_id"] == winner["candidate_id"]
     assert best["reg_param"] == winner["reg_param"] and best["train_rmse"] > 0
     assert spark.read.parquet(f"{scratch_dir}/fold_scores").count() == 250
+
+
+def test_gradient_descent_fails_on_divergence():
+    from yearcast.operators.gradient import DivergedError
+
+    rng = np.random.default_rng(2)
+    x = rng.normal(scale=1e3, size=(100, 3))
+    y = x @ [1.0, 2.0, 3.0]
+    with pytest.raises(DivergedError):
+        descend_from_moments(moments_of(x, y), 100)
