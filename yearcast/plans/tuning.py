@@ -69,10 +69,14 @@ def load_statistics(spark: SparkSession, path: str) -> SplitStatistics:
     return SplitStatistics(meta["min_year"], parts, test, d, meta["n_folds"], {k: int(m.n) for k, m in parts.items()})
 
 
-def statistics_for(spark: SparkSession, root: str, state: str, degree: int) -> SplitStatistics:
-    """Fold statistics of the run: read back when recorded, else computed and recorded."""
+def statistics_for(spark: SparkSession, root: str, state: str, degree: int, fresh: bool = False) -> SplitStatistics:
+    """Fold statistics of the run: read back when recorded, else computed and recorded.
+
+    ``fresh`` says the state folder was just created, so nothing can be
+    recorded there yet and the lookup is skipped.
+    """
     path = f"{state}/fold_statistics"
-    if _path_exists(spark, path):
+    if not fresh and _path_exists(spark, path):
         return load_statistics(spark, path)
     st = split_statistics(song_lines(spark, root), degree)
     if st.min_year is None:
@@ -160,16 +164,20 @@ def run_grid(
     degree: int = 1,
     state: str | None = None,
     stop_after: int | None = None,
+    fresh: bool = False,
 ) -> tuple[list[dict], dict[int, list], SplitStatistics, str]:
     """Score every search-grid candidate; resumable through ``state``.
 
+    Without ``state`` a new folder is made; ``fresh`` tells that a given
+    folder was just made, so no earlier records are looked up.
     ``stop_after`` raises :class:`StopRequested` once that many new
     candidates were recorded (for restart tests).
     """
+    fresh = fresh or state is None
     state = state or new_work_dir(spark, f"grid_cv_deg{degree}")
     grid = [r.asDict() for r in read_table(spark, root, "search_grid").orderBy("candidate_id").collect()]
-    st = statistics_for(spark, root, state, degree)
-    done = recorded_scores(spark, state)
+    st = statistics_for(spark, root, state, degree, fresh)
+    done = {} if fresh else recorded_scores(spark, state)
     recorder = ScoreRecorder(spark, state)
     fresh = 0
     for cand in grid:
@@ -208,13 +216,14 @@ def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) ->
     The refit is saved as ``state/best_model`` and its training RMSE is
     recorded in the one-row table ``state/best``.
     """
+    fresh = state is None
     state = state or new_work_dir(spark, f"grid_cv_deg{degree}")
-    grid, scores, st, state = run_grid(spark, root, degree, state)
+    grid, scores, st, state = run_grid(spark, root, degree, state, fresh=fresh)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], best["elastic_net_param"])
-    if not path_exists(spark, f"{state}/best_model"):
+    if fresh or not path_exists(spark, f"{state}/best_model"):
         model.save(f"{state}/best_model")
-    if not path_exists(spark, f"{state}/best"):
+    if fresh or not path_exists(spark, f"{state}/best"):
         summary = [(best["candidate_id"], float(best["reg_param"]), float(model.getOrDefault(model.trainRmse)))]
         spark.createDataFrame(summary, "candidate_id int, reg_param double, train_rmse double").write.parquet(
             f"{state}/best"
@@ -244,11 +253,12 @@ def cv_fold_rmse(spark: SparkSession, root: str, state: str | None = None) -> Da
 
 
 def _best_model(spark: SparkSession, root: str, degree: int, state: str | None):
+    fresh = state is None
     state = state or new_work_dir(spark, f"best_model_deg{degree}")
-    grid, scores, st, state = run_grid(spark, root, degree, state)
+    grid, scores, st, state = run_grid(spark, root, degree, state, fresh=fresh)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], 0.1)
-    if not path_exists(spark, f"{state}/chosen_model"):
+    if fresh or not path_exists(spark, f"{state}/chosen_model"):
         model.save(f"{state}/chosen_model")
     return best, model
 
@@ -277,10 +287,11 @@ def gd_iteration_cv(
     spark: SparkSession, root: str, state: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Number of descent steps chosen by ten-fold CV over the grid's iteration counts."""
+    fresh = state is None
     state = state or new_work_dir(spark, "gd_iteration_cv")
     iters = sorted({r["max_iter"] for r in read_table(spark, root, "search_grid").select("max_iter").collect()})
-    st = statistics_for(spark, root, state, 1)
-    done = recorded_scores(spark, state)
+    st = statistics_for(spark, root, state, 1, fresh)
+    done = {} if fresh else recorded_scores(spark, state)
     recorder = ScoreRecorder(spark, state)
     fresh = 0
     for m in iters:
