@@ -169,3 +169,9 @@ def test_typed_width_parameter(spark):
     df = spark.createDataFrame([(1, "2001,1,2,3,4,5"), (2, "2002,1")], "line_id bigint, value string")
     got = {r["line_id"]: r["features"] for r in typed_songs(df, n_features=4).collect()}
     assert got == {1: [1.0, 2.0, 3.0, 4.0], 2: [1.0]}
+
+
+def test_featurizer_width(spark):
+    lines = spark.createDataFrame([(0, "2001,1,2,3,4,5"), (1, "2001,1,2,3")], "line_id int, value string")
+    rows = {r["line_id"]: r["features"] for r in SongLineFeaturizer(numFeatures=5).transform(lines).collect()}
+    assert rows == {0: [1.0, 2.0, 3.0, 4.0, 5.0], 1: None}

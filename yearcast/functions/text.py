@@ -28,9 +28,14 @@ NUMBER_FIELD = rf"^{NUMBER_TEXT}\z"
 # so long lines are matched in linear time without deep recursion.
 ALL_NUMBER_LINE = rf"^{NUMBER_TEXT}(?:,{NUMBER_TEXT})*+,*\z"
 
-# The same for a scoring line: field 1 may be blank, and at least three more
-# number fields must follow it.
-SCORING_LINE = rf"^(?:{NUMBER_TEXT}|{_LOW}*)(?:,{NUMBER_TEXT}){{3,}}+,*\z"
+
+
+def scoring_line_pattern(k: int = 3) -> str:
+    """A scoring line: field 1 number or blank, then at least ``k`` number fields."""
+    return rf"^(?:{NUMBER_TEXT}|{_LOW}*)(?:,{NUMBER_TEXT}){{{k},}}+,*\z"
+
+
+SCORING_LINE = scoring_line_pattern(3)
 
 # A value with no character above U+0020.
 BLANK_TEXT = rf"^{_LOW}*\z"
@@ -91,9 +96,9 @@ def all_number_line(value: Column | str) -> Column:
     return col_of(value).rlike(ALL_NUMBER_LINE)
 
 
-def scoring_line(value: Column | str) -> Column:
-    """True when field 1 is blank or a number and fields 2.. (3 or more) are numbers."""
-    return col_of(value).rlike(SCORING_LINE)
+def scoring_line(value: Column | str, k: int = 3) -> Column:
+    """True when field 1 is blank or a number and fields 2.. (``k`` or more) are numbers."""
+    return col_of(value).rlike(scoring_line_pattern(k))
 
 
 def first_field(value: Column | str, sep: str = ",") -> Column:

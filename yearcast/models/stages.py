@@ -38,9 +38,10 @@ class SongLineFeaturizer(
 ):
     """Raw song line to ``label`` and ``features``.
 
-    ``features`` holds fields 2 to 4 as DOUBLE when the line has at least four
-    fields, every field from the second on is a number, and field 1 is blank
-    or a number whose truncation fits INT; otherwise it is null.
+    ``features`` holds fields 2 to ``numFeatures + 1`` as DOUBLE when the line
+    has at least that many fields, every field from the second on is a
+    number, and field 1 is blank or a number whose truncation fits INT;
+    otherwise it is null.
     ``label`` is field 1 as DOUBLE minus ``offset`` (null when blank).  The
     offset is the smallest year of the training table, fixed before any
     split, and is never added back.
@@ -58,9 +59,7 @@ class SongLineFeaturizer(
     def _transform(self, dataset: DataFrame) -> DataFrame:
         k = self.getOrDefault(self.numFeatures)
         value = F.col(self.getInputCol())
-        ok = scoring_valid(value) if k == 3 else None
-        if ok is None:
-            raise ValueError("SongLineFeaturizer supports numFeatures=3")
+        ok = scoring_valid(value, k)
         first = T.first_field(value)
         label = F.when(ok, first.try_cast("double") - F.lit(self.getOrDefault(self.offset)))
         feats = F.when(ok, T.leading_fields(value, k).try_cast("array<double>"))

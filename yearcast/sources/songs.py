@@ -223,12 +223,12 @@ def scoring_year_float(value: Column) -> Column:
     return T.first_field(value).try_cast("float")
 
 
-def scoring_valid(value: Column) -> Column:
-    """A scoring line is valid when it has at least four fields, fields 2 on
-    are all numbers, and field 1 is blank or a number whose truncation fits
-    INT."""
+def scoring_valid(value: Column, k: int = N_FEATURES) -> Column:
+    """A scoring line is valid when it has at least ``k + 1`` fields, fields 2
+    on are all numbers, and field 1 is blank or a number whose truncation
+    fits INT."""
     yf = scoring_year_float(value)
-    return T.scoring_line(value) & (yf.isNull() | T.float_fits_int(yf))
+    return T.scoring_line(value, k) & (yf.isNull() | T.float_fits_int(yf))
 
 
 def scoring_reason(value: Column) -> Column:
