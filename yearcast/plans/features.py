@@ -1,4 +1,4 @@
-"""Feature preparation, splits and per-row gradient jobs (tasks two and six).
+"""Feature preparation, splits and per-row gradient jobs.
 
 Prepared rows are ``line_id, label, features``: valid lines with at least
 four fields, label = year (not truncated) minus the smallest valid year of

@@ -1,4 +1,4 @@
-"""Profiles of the typed song table (task one and related reports).
+"""Profiles of the typed song table: counts, year ranges, histograms, quantiles.
 
 Each job reads the raw ``song_lines`` table from ``root``, parses it with the
 typed ingest (each line_id once) and answers with one aggregate.
@@ -16,18 +16,6 @@ from yearcast.functions import text as T
 from yearcast.sources.songs import typed_songs, valid_song_lines
 from yearcast.operators.dedupe import drop_copies
 
-# Reference SQL for the task-one profile, over a typed table named ``songs``.
-SONG_PROFILE_SQL = """
-SELECT count(*) AS n_rows,
-       count(*) FILTER (WHERE year BETWEEN 1998 AND 2000) AS n_1998_2000,
-       count(*) FILTER (WHERE year BETWEEN 2000 AND 2010) AS n_2000_2010,
-       min(year) AS min_year,
-       avg(year) AS mean_year,
-       max(year) AS max_year
-FROM songs
-"""
-
-
 def song_profile(spark: SparkSession, root: str) -> DataFrame:
     """Valid songs, two overlapping year-range counts, and min / mean / max year."""
     out = P.year_profile(typed_songs(song_lines(spark, root)))

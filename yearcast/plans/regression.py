@@ -1,4 +1,4 @@
-"""Elastic-net and gradient-descent regression jobs (tasks three, five and six).
+"""Elastic-net and gradient-descent regression jobs: fits, holdout predictions, errors.
 
 Fits come from :func:`~yearcast.plans.common.split_statistics`: one pass over
 the raw lines yields the moments of every fold and of the test side, so the
@@ -110,7 +110,7 @@ def elastic_net_test_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elastic_net_holdout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Task three: fit on the training split, predict every test row.
+    """Fit the elastic net on the training split and predict every test row.
 
     Saves the fitted pipeline (raw line to prediction) and logs the training
     RMSE, which the saved model also carries.
@@ -186,7 +186,7 @@ def elastic_net_capped_fit(spark: SparkSession, root: str, max_iter: int = 10) -
 
 
 def gd_weights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Task six's estimator: weights after 100 steps; saves the model."""
+    """Gradient-descent weights after 100 steps; saves the model."""
     model = gd_fit(_stats(spark, root))
     out = out or new_work_dir(spark, "gd_weights")
     model.save(f"{out}/model")
@@ -209,7 +209,7 @@ def gd_test_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gradient_descent_holdout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Task six: fit on the training split and predict every test row.
+    """Fit gradient descent on the training split and predict every test row.
 
     Saves the pipeline and the training error trace beside it.
     """

@@ -236,12 +236,12 @@ def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) ->
 
 
 def elastic_net_grid_cv(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Task four: cross-validated RMSE per candidate; refits and saves the best."""
+    """Cross-validated RMSE per search-grid candidate; refits and saves the best."""
     return _grid_job(spark, root, 1, state)
 
 
 def polynomial_grid_cv(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Task five on degree-two features, the grid applied to the tuned model."""
+    """The same grid search on degree-two features, the grid applied to the tuned model."""
     return _grid_job(spark, root, 2, state)
 
 

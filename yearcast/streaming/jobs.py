@@ -118,7 +118,7 @@ def song_lines_stream_ingest(spark: SparkSession, root: str, state: str | None =
 def stream_song_profile(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the task-one profile current over a stream of song lines.
+    """Keep the song profile current over a stream of song lines.
 
     The aggregate runs in complete mode; every micro-batch writes the whole
     one-row profile to a new folder ``epoch=<batch>/run=<id>``, so no
@@ -165,7 +165,7 @@ def latest_profile(spark: SparkSession, out: str) -> DataFrame:
 
 
 def song_profile_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The task-one profile maintained by a checkpointed stream over ``song_lines``."""
+    """The song profile maintained by a checkpointed stream over ``song_lines``."""
     state = state or new_work_dir(spark, "song_profile_stream")
     return stream_song_profile(spark, table_path(root, "song_lines"), state)
 
