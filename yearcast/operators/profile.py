@@ -93,16 +93,17 @@ def band_error(
     )
 
 
-def position_profile(rows: DataFrame, values_col: str, first_position: int = 1) -> DataFrame:
+def position_profile(rows: DataFrame, values: Column | str, first_position: int = 1) -> DataFrame:
     """Per array position: count, min, max, mean and population std of the values.
 
-    ``values_col`` holds an array of numbers or of number texts, which are
-    read as DOUBLE one element at a time after the explode (cheaper than
-    casting whole arrays).  Positions are numbered from ``first_position``.
+    ``values`` is an array column or expression of numbers or number texts;
+    elements are read as DOUBLE one at a time after the explode (cheaper
+    than casting whole arrays), and passing the expression itself lets the
+    explode consume it directly instead of through an extra projection.  Positions are numbered from ``first_position``.
     Low-cardinality positions are partially aggregated on the map side, so a
     position held by nearly every row is no hot spot.
     """
-    exploded = rows.select(F.posexplode(values_col).alias("pos", "raw")).select(
+    exploded = rows.select(F.posexplode(values).alias("pos", "raw")).select(
         "pos", F.col("raw").try_cast("double").alias("v")
     )
     return exploded.groupBy((F.col("pos") + F.lit(first_position)).cast("int").alias("position")).agg(

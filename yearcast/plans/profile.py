@@ -55,8 +55,7 @@ def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     # Copies are removed on the raw text: the parsed arrays would be as large,
     # and floating-point arrays as grouping keys need a costly normalisation.
     lines = valid_song_lines(song_lines(spark, root).select("line_id", "value")).transform(drop_copies)
-    valid = lines.select(F.slice(T.split_fields("value"), 2, 1 << 30).alias("vals"))
-    return P.position_profile(valid, "vals", first_position=1)
+    return P.position_profile(lines, F.slice(T.split_fields("value"), 2, 1 << 30), first_position=1)
 
 
 def song_year_quantiles_approx(
