@@ -50,6 +50,16 @@ def test_whole_line_rule_matches_per_field_rule(spark):
     assert got == want
 
 
+def test_token_rule_matches_per_token_rule(spark):
+    rng = random.Random(11)
+    pieces = ["1", "-0.5", " 2 ", "", "NaN", '"3"', "1E-2", "x", "\t4", "2007.0", " ", "E5"]
+    lines = [",".join(rng.choice(pieces) for _ in range(rng.randint(0, 7))) for _ in range(400)]
+    got = one(spark, T.all_number_tokens("v"), lines)
+    toks = [[t for t in v.lower().split(",") if t != ""] for v in lines]
+    want = [bool(t) and all(brute.is_number(x) for x in t) for t in toks]
+    assert got == want
+
+
 def test_int_literal(spark):
     values = ["42", "-7", "+3", "007", " 1", "1.0", '"5"', "2147483647", "2147483648", "-2147483648", ""]
     got = one(spark, T.is_int_literal("v"), values)

@@ -37,6 +37,10 @@ def scoring_line_pattern(k: int = 3) -> str:
 
 SCORING_LINE = scoring_line_pattern(3)
 
+# A line whose non-empty comma-separated tokens are all numbers, at least one:
+# empty tokens are just extra commas anywhere.
+ALL_NUMBER_TOKENS = rf"^,*{NUMBER_TEXT}(?:,+{NUMBER_TEXT})*+,*\z"
+
 # A value with no character above U+0020.
 BLANK_TEXT = rf"^{_LOW}*\z"
 
@@ -96,6 +100,15 @@ def all_number_line(value: Column | str) -> Column:
     return col_of(value).rlike(ALL_NUMBER_LINE)
 
 
+def all_number_tokens(value: Column | str) -> Column:
+    """True when the line has a non-empty token and every non-empty token is a number.
+
+    Equivalent to :func:`all_numbers` over :func:`tokenize`, in one regex
+    (lower-casing cannot make or break a number).
+    """
+    return col_of(value).rlike(ALL_NUMBER_TOKENS)
+
+
 def scoring_line(value: Column | str, k: int = 3) -> Column:
     """True when field 1 is blank or a number and fields 2.. (``k`` or more) are numbers."""
     return col_of(value).rlike(scoring_line_pattern(k))

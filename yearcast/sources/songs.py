@@ -162,9 +162,9 @@ def token_vectors(lines: DataFrame) -> DataFrame:
     Empty fields were removed by the tokenizer, so values after an empty field
     shift left -- the behaviour of a regex tokenizer followed by a vectorizer.
     """
-    toks = line_tokens(lines)
-    return toks.where(T.all_numbers("tokens")).select(
-        "line_id", F.col("tokens").try_cast("array<double>").alias("vector")
+    once = lines.select("line_id", "value").transform(drop_copies)
+    return once.where(T.all_number_tokens("value")).select(
+        "line_id", T.tokenize("value").try_cast("array<double>").alias("vector")
     )
 
 
