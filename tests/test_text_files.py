@@ -45,3 +45,9 @@ def test_a_bare_carriage_return_stays_inside_its_line(spark, scratch_dir):
     write(f"{scratch_dir}/cr/x.txt", ["a\rb", "c"])
     rows = sorted((r["line_no"], r["value"]) for r in read_text_files(spark, f"{scratch_dir}/cr").collect())
     assert rows == [(1, "a\rb"), (2, "c")]
+
+
+def test_file_names_with_spaces_and_plus_signs(spark, scratch_dir):
+    write(f"{scratch_dir}/names/sub dir/x y+z%.txt", ["a", "b"])
+    rows = sorted((r["source_file"], r["line_no"], r["value"]) for r in read_text_files(spark, f"{scratch_dir}/names").collect())
+    assert rows == [("sub dir/x y+z%.txt", 1, "a"), ("sub dir/x y+z%.txt", 2, "b")]

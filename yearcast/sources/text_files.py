@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _decoded(path: str):
+    """A file URI with its percent-escapes decoded (a literal ``+`` stays ``+``)."""
+    return F.url_decode(F.regexp_replace(F.col(path), r"\+", "%2B"))
+
+
 def _relative(path: str, folder: str):
-    """Expression cutting the folder prefix off a file URI."""
+    """Expression cutting the folder prefix off a decoded file URI."""
     marker = folder.rstrip("/")
     if marker.startswith("file:"):
         marker = marker[len("file:"):]
-    marker = marker.lstrip("/")
-    marker = marker + "/"
-    pos = F.instr(F.col(path), marker)
-    return F.when(pos > 0, F.expr(f"substring({path}, instr({path}, '{marker}') + {len(marker)})")).otherwise(
-        F.col(path)
-    )
+    marker = marker.lstrip("/") + "/"
+    full = _decoded(path)
+    pos = F.instr(full, marker)
+    return F.when(pos > 0, F.substring(full, pos + F.lit(len(marker)), F.lit(1 << 30))).otherwise(full)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
