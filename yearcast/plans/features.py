@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearcast.functions.vectors import dot_const, dot_fixed, poly_expand
 from yearcast.operators.gradient import gradient_sum_aggs, gradient_terms as gradient_terms_col
 from yearcast.operators.split import keyed_split, random_split_flags
-from yearcast.plans.common import song_lines
+from yearcast.plans.common import labelled, song_lines, write_narrow
 from yearcast.session import new_work_dir
 from yearcast.sources.songs import min_valid_year, prepared_rows
 
@@ -31,15 +31,20 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def song_label_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Training rows from raw lines; writes them with the min year beside them."""
+    """Training rows from raw lines; writes them with the min year beside them.
+
+    The raw text is parsed once: the de-duplicated narrow rows are written
+    first, the minimum year is read from them, and the labelled rows are
+    written from the narrow table.
+    """
     out = out or new_work_dir(spark, "song_label_features")
-    lines = song_lines(spark, root)
-    m = min_valid_year(lines)
+    narrow = write_narrow(spark, song_lines(spark, root), f"{out}/stage")
+    m = narrow.agg(F.min("year")).first()[0]
     spark.createDataFrame([(m,)], "min_year int").write.parquet(f"{out}/min_year")
     if m is None:
         rows = spark.createDataFrame([], "line_id bigint, label double, features array<double>")
     else:
-        rows = prepared_rows(lines, m)
+        rows = labelled(narrow, m).select("line_id", "label", "features")
     rows.write.parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
