@@ -39,12 +39,14 @@ def descend_from_moments(
     g, b, yy = m.gram()
     w = np.zeros(m.d)
     errors: list[float] = []
-    for i in range(iters):
-        mse = float(w @ g @ w) - 2.0 * float(w @ b) + yy
-        errors.append(float(np.sqrt(max(mse, 0.0))))
-        w = w - (alpha / np.sqrt(i + 1.0)) * (g @ w - b)
-        if not np.all(np.isfinite(w)):
-            raise DivergedError(f"weights became non-finite at step {i + 1}")
+    # Overflow is reported by the finiteness check below, not as a warning.
+    with np.errstate(over="ignore", invalid="ignore"):
+        for i in range(iters):
+            mse = float(w @ g @ w) - 2.0 * float(w @ b) + yy
+            errors.append(float(np.sqrt(max(mse, 0.0))))
+            w = w - (alpha / np.sqrt(i + 1.0)) * (g @ w - b)
+            if not np.all(np.isfinite(w)):
+                raise DivergedError(f"weights became non-finite at step {i + 1}")
     return w, errors
 
 
