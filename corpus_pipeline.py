@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from yearcast.llm.contamination import find_benchmark_text
 from yearcast.llm.near_duplicates import shingle_groups
+from yearcast.llm.piece_encoding import encode_pieces
 from yearcast.llm.quality_rules import judge_quality
 from yearcast.llm.store import saved
+from yearcast.llm.suffix_levels import cut_repeats
 from yearcast.session import read_table
 
 
@@ -25,16 +28,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
+def repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without the passages that occur more than once; those with nothing left go."""
+    return cut_repeats(docs).where("text != ''").withColumn("n_chars", F.length("text").cast("long"))
+
+
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without benchmark text."""
     found = find_benchmark_text(docs, read_table(spark, root, "benchmark"))
     return docs.join(found.where("n_hit = 0").select("doc_id"), "doc_id", "left_semi")
 
 
+def encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The remaining texts as piece ids of the model in the folder ``TOKENIZER_DIR``."""
+    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", quality),
     ("near_duplicates", near_duplicates),
+    ("repeated_text", repeated_text),
     ("decontamination", decontamination),
+    ("encoding", encoding),
 ]
 
 

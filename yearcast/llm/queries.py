@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.llm.contamination import find_benchmark_text
+from yearcast.llm.kneser_ney import score_texts, train_pair_model
 from yearcast.llm.near_duplicates import shingle_groups
+from yearcast.llm.piece_encoding import encode_pieces, with_decoded
 from yearcast.llm.quality_rules import judge_quality
+from yearcast.llm.suffix_levels import repeated_bytes
+from yearcast.llm.token_store import read_token_store, write_token_store
+from yearcast.llm.toxicity import fit_toxicity, score_toxicity
 from yearcast.llm.url_trust import Rule, judge_urls
 from yearcast.session import read_table
 
@@ -47,3 +57,60 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, and by which rule."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    found = repeated_bytes(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _id_part(modulus: int) -> Column:
+    """A fixed share of documents by their id: its CRC-32 as text, modulo ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents under a model that has not seen one in seven."""
+    docs = read_table(spark, root, "documents")
+    model = train_pair_model(docs.where(_id_part(7) != 2))
+    return score_texts(docs, model).select(
+        "doc_id",
+        (_id_part(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents by a classifier that has not seen one in four."""
+    docs = read_table(spark, root, "documents")
+    model = fit_toxicity(docs, read_table(spark, root, "labels").where(_id_part(4) != 2))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_id_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic"
+    )
+
+
+def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as coded token ids and describe each as read back."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    stored = read_token_store(spark, write_token_store(read_table(spark, root, "documents"), tokenizer))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            checks = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            columns = [batch["doc_id"], batch["start"], pa.array(bounds[1:].astype("int64") - bounds[:-1]), pa.array(checks, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return stored.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def piece_encoding(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """The piece ids of every document, and the length and checksum of the text they decode to."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_decoded(encode_pieces(read_table(spark, root, "documents"), model), model)

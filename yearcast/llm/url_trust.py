@@ -3,7 +3,7 @@
 Rules decide first.  For the other pages, trust spreads from hosts with
 allowed pages along their links (personalised PageRank), and distrust from
 hosts with blocked pages against the links: who links to a bad host is
-suspect.  A host whose distrust outweighs its trust is blocked.
+suspect.  A host with over three times as much distrust as trust is blocked.
 """
 
 from __future__ import annotations
