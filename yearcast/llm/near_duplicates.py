@@ -139,8 +139,8 @@ def _cluster_links(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     order = F.xxhash64("doc_id")
     big = sets.join(large, "cluster").withColumn("node", F.pmod(order, nodes(F.col("docs"))))
     is_pivot = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("pivot")), F.greatest(F.lit(1), F.floor(F.col("docs") / PIVOTS))) == 0
-    everywhere = F.explode(F.sequence(F.lit(0), nodes(F.col("docs")) - 1))
-    dealt = big.where(~is_pivot).unionByName(big.where(is_pivot).withColumn("node", everywhere.cast("long")))
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), nodes(n) - 1).cast("array<bigint>"))
+    dealt = big.where(~is_pivot).unionByName(big.where(is_pivot).withColumn("node", all_of(F.col("docs"))))
     first = saved(compare(dealt.withColumn("task", F.xxhash64("cluster", "node"))), "links")
     groups = components(first)
     big = big.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -152,8 +152,8 @@ def _cluster_links(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     )
     big = big.join(largest.where("others > 0"), "cluster")
     others = big.where("component != largest").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), nodes(F.col("others"))))
-    left = others.withColumn("node", everywhere.cast("long"))
-    right = big.withColumn("part", F.explode(F.sequence(F.lit(0), nodes(F.col("others")) - 1)).cast("long"))
+    left = others.withColumn("node", all_of(F.col("docs")))
+    right = big.withColumn("part", all_of(F.col("others")))
     pairs = left.unionByName(right).dropDuplicates(["cluster", "part", "node", "doc_id"])
     rest = compare(pairs.withColumn("task", F.xxhash64("cluster", "part", "node")))
     return links.unionByName(first).unionByName(saved(rest, "links"))
