@@ -209,11 +209,11 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> Ranges:
     for k in range(batches):
         found = index.add(entries.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
         keys = found if keys is None else keys.unionByName(found)
-    shared = saved(entries.join(keys.distinct(), "key"), "shared-suffixes")
     # Equal marks: equal bytes around the suffix, so all its passages occur again.
-    kinds = shared.groupBy("key", "mark").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "at", "n")).alias("one"))
-    kinds = saved(kinds, "suffix-kinds")
-    whole = shared.join(kinds.where("times > 1").select("key", "mark"), ["key", "mark"], "left_semi").select("doc_id", "at", "n")
+    kinds = entries.groupBy("key", "mark").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "at", "n")).alias("one"))
+    kinds = saved(kinds.join(keys.distinct(), "key"), "suffix-kinds")
+    again = kinds.where("times > 1").select("key", "mark")
+    whole = entries.join(again, ["key", "mark"]).select("doc_id", "at", "n")
     several = kinds.groupBy("key").agg(F.count("*").alias("marks")).where("marks > 1")
     look = kinds.join(several, "key", "left_semi").select("one.*", F.pmod("key", F.lit(buckets)).cast("int").alias("bucket"))
     hashes = docs.mapInArrow(_passage_hashes(Ranges(look)), "doc_id long, at int, bucket int, hashes binary")
