@@ -188,7 +188,7 @@ def test_grid_resume_skips_recorded_candidates(spark, sf001, scratch_dir):
     grid, scores, _, _ = tuning.run_grid(spark, sf001, 1, scratch_dir)
     again = spark.read.parquet(f"{scratch_dir}/fold_scores")
     assert again.count() == 250
-    assert again.select("candidate_id", "fold").distinct().count() == 250
+    assert again.select("setting", "fold").distinct().count() == 250
     fresh = tuning.run_grid(spark, sf001, 1, None)[1]
     for cid in scores:
         assert np.allclose([s for _, s in sorted(scores[cid])], [s for _, s in sorted(fresh[cid])])
@@ -240,3 +240,37 @@ def test_gradient_descent_fails_on_divergence():
     y = x @ [1.0, 2.0, 3.0]
     with pytest.raises(DivergedError):
         descend_from_moments(moments_of(x, y), 100)
+
+
+@pytest.mark.parametrize("degree", [1, 2])
+@pytest.mark.parametrize("first", [True, False])
+def test_a_huge_value_on_the_test_side_leaves_the_training_moments_alone(spark, degree, first):
+    from yearcast.plans.common import narrow_rows, split_statistics
+
+    rows = [(i, f"{1950 + i % 60},{i % 7 / 3},{i % 11 / 5},{i % 13 / 7}" + ",0.1" * 9) for i in range(400)]
+    lines = spark.createDataFrame(rows, "line_id long, value string")
+    more = spark.createDataFrame([(i, "1990,1000000000000.0,0.5,0.5" + ",0.1" * 9) for i in range(1000, 1040)], lines.schema)
+    huge = more.join(narrow_rows(more).where("not is_train").select("line_id"), "line_id", "left_semi").select("line_id", "value")
+    assert not huge.isEmpty()
+    plain = split_statistics(lines, degree).train()
+    mixed = split_statistics(huge.unionByName(lines) if first else lines.unionByName(huge), degree).train()
+    assert np.allclose(plain.mean, mixed.mean, rtol=1e-12) and np.allclose(plain.cov, mixed.cov, rtol=1e-9, atol=1e-12)
+
+
+def test_a_search_that_breaks_off_keeps_finished_candidates_and_stays_apart_from_others(spark, sf0001, scratch_dir, monkeypatch):
+    fit, calls = tuning.elastic_net_fold_scores, []
+
+    def breaks(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise OSError("lost")
+        return fit(*args)
+
+    monkeypatch.setattr(tuning, "elastic_net_fold_scores", breaks)
+    with pytest.raises(OSError):
+        tuning.run_grid(spark, sf0001, 1, scratch_dir)
+    tuning.run_grid(spark, sf0001, 1, scratch_dir)
+    assert len(calls) == 4 + 22
+    alone = {r.max_iter: r.cv_rmse for r in tuning.gd_iteration_cv(spark, sf0001).collect()}
+    shared = {r.max_iter: r.cv_rmse for r in tuning.gd_iteration_cv(spark, sf0001, scratch_dir).collect()}
+    assert shared == pytest.approx(alone)

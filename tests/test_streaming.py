@@ -100,3 +100,23 @@ def test_incremental_load_restarts(spark, odd_lines, scratch_dir):
     again = I.load_incrementally(spark, lines, state, files_per_batch=2)
     assert again.count() == want.count() == again.select("line_id").distinct().count()
     assert same_rows(I.loaded_quarantine(spark, state), S.song_quarantine(lines))
+
+
+def test_scoring_stream_goes_on_with_its_saved_model(spark, sf0001, scratch_dir):
+    from yearcast.streaming.jobs import fresh_song_scoring_stream
+
+    first = sorted(fresh_song_scoring_stream(spark, sf0001, scratch_dir).collect())
+    assert sorted(fresh_song_scoring_stream(spark, sf0001, scratch_dir).collect()) == first
+    assert spark.read.parquet(f"{scratch_dir}/model").count() == 1
+
+
+def test_incremental_load_reports_a_lost_batch(spark, sf0001, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    state = f"{scratch_dir}/load"
+    table = I.song_lines_incremental_load(spark, sf0001, state)
+    assert table.count() == I.song_lines_incremental_load(spark, sf0001, state).count() > 0
+    gone = spark.createDataFrame([("lost.txt", "x", f"{state}/batches/batch=x")], I.MANIFEST_SCHEMA)
+    gone.write.mode("append").parquet(f"{state}/manifest")
+    with pytest.raises(AnalysisException):
+        I.loaded_table(spark, state)

@@ -3,12 +3,9 @@
 Linear least squares -- with or without intercept, with an elastic-net
 penalty, or by gradient descent -- depends on the data only through the row
 count, the mean vector and the covariance matrix of ``z = (x_1..x_d, y)``.
-The aggregate is a count, the sums of ``z - c`` and the sums of products
-``(z_i - c_i)(z_j - c_j)`` about a center ``c`` taken from a small sample of
-leading rows.  With ``c`` near the mean the covariance ``P/n - s s^T / n^2``
-suffers no cancellation (the classic shifted-data algorithm), and plain sums
-keep the aggregate inside whole-stage code generation.  The driver receives
-O(d^2) numbers whatever the row count.
+A first aggregate takes each group's means, a second one the products of the
+distances from them, so a group's covariance keeps its digits whatever values
+other groups hold.  The driver receives O(d^2) numbers whatever the row count.
 
 Grouping the aggregate by cross-validation fold gives every fold's
 statistics in the same single pass; the training set of any fold split is the
@@ -109,72 +106,44 @@ def merge_all(parts: Iterable[Moments], d: int) -> Moments:
     return total
 
 
-def moment_aggregates(xs: Sequence[Column], y: Column, center: Sequence[float] | None = None) -> list[Column]:
-    """Aggregate columns: count, sums about ``center`` and sums of their products."""
-    z = list(xs) + [y]
-    p = len(z)
-    c = list(center) if center is not None else [0.0] * p
-    zc = [z[i] - F.lit(float(c[i])) for i in range(p)]
-    aggs = [F.count(y).alias("m_n")]
-    aggs += [F.sum(zc[i]).alias(f"m_s_{i}") for i in range(p)]
-    aggs += [F.sum(zc[i] * zc[j]).alias(f"m_p_{i}_{j}") for i in range(p) for j in range(i, p)]
-    return aggs
-
-
-def moments_from_row(row, d: int, center: Sequence[float] | None = None) -> Moments:
+def moments_from_row(row, d: int) -> Moments:
     p = d + 1
     n = float(row["m_n"] or 0)
     if n == 0:
         return Moments.empty(d)
-    c = np.asarray(center if center is not None else np.zeros(p), dtype=float)
-    s = np.array([float(row[f"m_s_{i}"]) for i in range(p)])
+    shift = np.array([float(row[f"m_s_{i}"]) for i in range(p)]) / n
     prod = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):
             prod[i, j] = prod[j, i] = float(row[f"m_p_{i}_{j}"])
-    shift = s / n
-    cov = prod / n - np.outer(shift, shift)
-    return Moments(n, c + shift, cov)
-
-
-def sample_center(df: DataFrame, xs: Sequence[Column], y: Column, rows: int = 4096) -> list[float]:
-    """Mean of ``z = (x, y)`` over up to ``rows`` leading rows with a label.
-
-    ``limit(...).collect()`` reads only the first partitions it needs.  Any
-    center works; one near the mean keeps the sums well conditioned.  With no
-    sample rows the center is zero.
-    """
-    z = list(xs) + [y]
-    got = df.where(y.isNotNull()).select(*[e.alias(f"z{i}") for i, e in enumerate(z)]).limit(rows).collect()
-    if not got:
-        return [0.0] * len(z)
-    arr = np.array([[float(v) for v in r] for r in got])
-    arr = arr[np.all(np.isfinite(arr), axis=1)]
-    return [float(v) for v in arr.mean(axis=0)] if len(arr) else [0.0] * len(z)
+    center = np.array([float(row[f"m_c_{i}"]) for i in range(p)])
+    return Moments(n, center + shift, prod / n - np.outer(shift, shift))
 
 
 def collect_moments(
-    df: DataFrame,
-    xs: Sequence[Column],
-    y: Column,
-    by: Column | None = None,
-    extra: Sequence[Column] = (),
-    center: Sequence[float] | None = None,
-    sample: DataFrame | None = None,
+    df: DataFrame, xs: Sequence[Column], y: Column, by: Column | None = None, extra: Sequence[Column] = ()
 ) -> tuple[dict, list]:
-    """Run the moments aggregate, optionally grouped by a low-cardinality key.
+    """Moments of all rows with a label, optionally grouped by a low-cardinality key.
 
-    ``center`` is the shift for the sums; when omitted it is estimated from
-    the leading rows of ``sample`` (or of ``df``).  Returns
-    ``({group: Moments}, rows)``; ``rows`` keeps any ``extra`` aggregate
-    columns.  Only a handful of rows -- one per group -- reach the driver.
+    Reads ``df`` twice, so callers pass a written table where rows are costly
+    to make.  Returns ``({group: Moments}, rows)``; ``rows`` keeps any
+    ``extra`` aggregate columns.  One row per group reaches the driver, and
+    the broadcast means are as many.
     """
     d = len(xs)
-    if center is None:
-        center = sample_center(sample if sample is not None else df, xs, y)
-    aggs = moment_aggregates(xs, y, center) + list(extra)
+    z = [f"m_z_{i}" for i in range(d + 1)]
+    rows = df.withColumns(
+        {"m_group": F.lit(0) if by is None else by}
+        | {name: F.when(y.isNotNull(), e.cast("double")) for name, e in zip(z, [*xs, y])}
+    )
+    means = rows.groupBy(F.col("m_group").alias("m_of")).agg(*[F.avg(c).alias(f"m_c_{i}") for i, c in enumerate(z)])
+    apart = [F.col(c) - F.col(f"m_c_{i}") for i, c in enumerate(z)]
+    aggs = [F.count(z[-1]).alias("m_n")]
+    aggs += [F.max(f"m_c_{i}").alias(f"m_c_{i}") for i in range(d + 1)]
+    aggs += [F.sum(apart[i]).alias(f"m_s_{i}") for i in range(d + 1)]
+    aggs += [F.sum(apart[i] * apart[j]).alias(f"m_p_{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
+    joined = rows.join(F.broadcast(means), F.col("m_group").eqNullSafe(F.col("m_of")))
+    found = joined.groupBy("m_group").agg(*aggs, *extra).collect()
     if by is None:
-        rows = df.agg(*aggs).collect()
-        return {None: moments_from_row(rows[0], d, center)}, rows
-    rows = df.groupBy(by.alias("m_group")).agg(*aggs).collect()
-    return {r["m_group"]: moments_from_row(r, d, center) for r in rows}, rows
+        return {None: moments_from_row(found[0], d) if found else Moments.empty(d)}, found
+    return {r["m_group"]: moments_from_row(r, d) for r in found}, found

@@ -26,7 +26,7 @@ from yearcast.operators.dedupe import drop_copies
 from yearcast.operators.moments import Moments, collect_moments, merge_all
 from yearcast.operators.split import keyed_split
 from yearcast.functions import text as T
-from yearcast.session import read_table
+from yearcast.session import new_work_dir, read_table
 from yearcast.sources.songs import (
     N_FEATURES,
     song_features,
@@ -99,10 +99,8 @@ def narrow_rows(lines: DataFrame, seed: int = 1, n_folds: int = 10, train_share:
     return keyed_split(narrow, "line_id", train_share, seed, n_folds)
 
 
-def statistics_of(
-    narrow: DataFrame, degree: int = 1, n_folds: int = 10, sample: DataFrame | None = None
-) -> SplitStatistics:
-    """Moments per fold and of the test side, and the smallest year, in one aggregate.
+def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10) -> SplitStatistics:
+    """Moments per fold and of the test side, and the smallest year, from a written narrow table.
 
     Labels are aggregated as the raw year and shifted by the minimum
     afterwards; a shift changes only the label mean.
@@ -114,7 +112,7 @@ def statistics_of(
     )
     xs = feature_columns(F.col("features"), degree)
     moments, rows = collect_moments(
-        narrow, xs, F.col("y"), by=group, extra=[F.min("year").alias("g_min_year")], sample=sample
+        narrow, xs, F.col("y"), by=group, extra=[F.min("year").alias("g_min_year")]
     )
     mins = [r["g_min_year"] for r in rows if r["g_min_year"] is not None]
     min_year = min(mins) if mins else None
@@ -129,18 +127,10 @@ def statistics_of(
 def split_statistics(
     lines: DataFrame, degree: int = 1, seed: int = 1, n_folds: int = 10, train_share: float = 0.8
 ) -> SplitStatistics:
-    """One pass over raw lines: parse, de-duplicate, split and aggregate moments.
-
-    The center of the sums comes from leading valid lines read before the
-    de-duplication, so estimating it reads a few row groups, not the table.
-    """
-    v = F.col("value")
-    feats = song_features(v, "double")
-    sample = valid_song_lines(lines.select("value")).select(
-        F.when(F.size(feats) == N_FEATURES, T.first_field(v).try_cast("double")).alias("y"),
-        F.when(F.size(feats) == N_FEATURES, feats).alias("features"),
-    )
-    return statistics_of(narrow_rows(lines, seed, n_folds, train_share), degree, n_folds, sample)
+    """Parse and de-duplicate raw lines into a written narrow table, and aggregate its moments."""
+    path = new_work_dir(lines.sparkSession, "narrow")
+    narrow_rows(lines, seed, n_folds, train_share).write.parquet(path)
+    return statistics_of(lines.sparkSession.read.parquet(path), degree, n_folds)
 
 
 def write_narrow(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:

@@ -1,7 +1,6 @@
-"""File-by-file loading of song lines into the typed song table.
+"""Restartable loading of delivered files into the typed song table.
 
-Delivered files are loaded one by one (or in batches of ``files_per_batch``
-for deliveries of many small files).  Each batch parses its files, keeps
+Delivered files are loaded in batches of ``files_per_batch``, one scan each.  Each batch parses its files, keeps
 each line_id once, and writes typed rows and quarantined lines to a fresh
 folder of its own; only then is a manifest entry appended that lists the
 batch's files and folder.  The manifest is the table's commit record:
@@ -25,9 +24,14 @@ from pyspark.sql import functions as F
 
 from yearcast.plans.common import song_lines
 from yearcast.plans.ingest import QUARANTINE, QUARANTINE_COLS, TYPED, TYPED_SONG_COLS, classify_song_lines, with_side
-from yearcast.session import new_work_dir
+from yearcast.session import new_work_dir, read_if_written
 
 MANIFEST_SCHEMA = "source_file string, batch string, folder string"
+BATCH_SCHEMA = (
+    "line_id bigint, source_file string, line_no bigint, value string, year int, features array<float>, "
+    "reason string, side string"
+)
+FILES_PER_BATCH = 256
 
 
 class StopRequested(RuntimeError):
@@ -35,12 +39,7 @@ class StopRequested(RuntimeError):
 
 
 def _read_manifest(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(f"{state}/manifest")
-        m.limit(0).collect()
-        return m
-    except Exception:
-        return None
+    return read_if_written(spark, f"{state}/manifest", MANIFEST_SCHEMA)
 
 
 def pending_files(spark: SparkSession, lines: DataFrame, state: str) -> list[str]:
@@ -56,7 +55,7 @@ def load_incrementally(
     spark: SparkSession,
     lines: DataFrame,
     state: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     stop_after: int | None = None,
     fail_before_commit: bool = False,
 ) -> DataFrame:
@@ -71,7 +70,7 @@ def load_incrementally(
     for start in range(0, len(todo), files_per_batch):
         batch_files = todo[start : start + files_per_batch]
         batch = uuid.uuid4().hex[:12]
-        folder = f"{state}/batches/{batch}"
+        folder = f"{state}/batches/batch={batch}"
         part = lines.where(F.col("source_file").isin(batch_files))
         with_side(classify_song_lines(part)).write.partitionBy("side").parquet(folder)
         if fail_before_commit:
@@ -86,40 +85,23 @@ def load_incrementally(
     return loaded_table(spark, state)
 
 
-def _committed(spark: SparkSession, state: str, side: str, cols: list[str]) -> DataFrame | None:
+def _committed(spark: SparkSession, state: str, side: str, cols: list[str]) -> DataFrame:
+    """Committed rows of one side, all batches in one scan; a missing or damaged batch raises."""
     manifest = _read_manifest(spark, state)
-    if manifest is None:
-        return None
-    folders = sorted({r["folder"] for r in manifest.select("folder").distinct().collect()})
-    parts = []
-    for folder in folders:
-        try:
-            parts.append(spark.read.parquet(f"{folder}/side={side}"))
-        except Exception:
-            continue  # a batch with no row on this side wrote no folder for it
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+    folders = [] if manifest is None else sorted(r["folder"] for r in manifest.select("folder").distinct().collect())
+    if not folders:
+        return spark.createDataFrame([], BATCH_SCHEMA).select(*cols)
+    rows = spark.read.schema(BATCH_SCHEMA).option("basePath", f"{state}/batches").parquet(*folders)
+    return rows.where(F.col("side") == side).select(*cols)
 
 
 def loaded_table(spark: SparkSession, state: str) -> DataFrame:
     """The typed song table as committed so far."""
-    typed = _committed(spark, state, TYPED, TYPED_SONG_COLS)
-    if typed is None:
-        return spark.createDataFrame([], "line_id bigint, year int, features array<float>")
-    return typed
+    return _committed(spark, state, TYPED, TYPED_SONG_COLS)
 
 
 def loaded_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    bad = _committed(spark, state, QUARANTINE, QUARANTINE_COLS)
-    if bad is None:
-        return spark.createDataFrame(
-            [], "line_id bigint, source_file string, line_no bigint, value string, reason string"
-        )
-    return bad
+    return _committed(spark, state, QUARANTINE, QUARANTINE_COLS)
 
 
 def song_lines_incremental_load(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

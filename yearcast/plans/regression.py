@@ -11,8 +11,6 @@ Fitted models and whole pipelines (raw line to prediction) are saved with
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +32,6 @@ from yearcast.plans.common import (
 )
 from yearcast.session import new_work_dir, read_table
 
-log = logging.getLogger(__name__)
-
 REG_PARAM = 0.1
 ELASTIC_NET_PARAM = 0.1
 GD_ITERATIONS = 100
@@ -112,14 +108,15 @@ def elastic_net_test_rmse(spark: SparkSession, root: str) -> DataFrame:
 def elastic_net_holdout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the elastic net on the training split and predict every test row.
 
-    Saves the fitted pipeline (raw line to prediction) and logs the training
-    RMSE, which the saved model also carries.
+    Saves the fitted pipeline (raw line to prediction) and, beside it, the
+    training RMSE as the one-row table ``training``.
     """
     out = out or new_work_dir(spark, "elastic_net_holdout")
     narrow, st = _narrow_job(spark, root, out)
     model = linear_fit(st)
-    log.info("elastic net training RMSE %.6f", model.getOrDefault(model.trainRmse))
     scoring_pipeline(st.min_year, model).save(f"{out}/pipeline")
+    trained = [(float(model.getOrDefault(model.trainRmse)),)]
+    spark.createDataFrame(trained, "train_rmse double").coalesce(1).write.parquet(f"{out}/training")
     return model.transform(test_side(narrow, st.min_year)).select("line_id", "label", "prediction")
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import logging
-import time
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,35 +30,32 @@ from yearcast.operators.gradient import descend_from_moments
 from yearcast.operators.moments import Moments
 from yearcast.plans.common import SplitStatistics, song_lines, split_statistics, terms_frame
 from yearcast.plans.regression import FEATURE_TERMS, linear_fit
-from yearcast.session import new_work_dir, path_exists, read_table
+from yearcast.session import new_work_dir, read_if_written, read_table
 
 log = logging.getLogger(__name__)
 
-FOLD_SCORE_SCHEMA = "candidate_id int, fold int, rmse double"
+BEST_SCHEMA = "degree int, candidate_id int, reg_param double, train_rmse double, path string"
+FOLD_SCORE_SCHEMA = "setting string, fold int, rmse double"
 
 
 class StopRequested(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate an interrupted run."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def save_statistics(spark: SparkSession, st: SplitStatistics, path: str) -> None:
     rows = [(int(k), float(m.n), json.dumps(m.mean.tolist()), json.dumps(m.cov.tolist())) for k, m in st.folds.items()]
     rows.append((-1, float(st.test.n), json.dumps(st.test.mean.tolist()), json.dumps(st.test.cov.tolist())))
     meta = json.dumps({"min_year": st.min_year, "d": st.d, "n_folds": st.n_folds})
     df = spark.createDataFrame(rows, "grp int, n double, mean string, cov string").withColumn("meta", F.lit(meta))
-    df.coalesce(1).write.parquet(path)
+    df.coalesce(1).write.mode("append").parquet(path)
 
 
-def load_statistics(spark: SparkSession, path: str) -> SplitStatistics:
-    rows = spark.read.parquet(path).collect()
+def load_statistics(spark: SparkSession, path: str) -> SplitStatistics | None:
+    """Recorded statistics; None if there are none or their write was cut short."""
+    recorded = read_if_written(spark, path, "grp int, n double, mean string, cov string, meta string")
+    rows = recorded.collect() if recorded is not None else []
+    if not rows:
+        return None
     meta = json.loads(rows[0]["meta"])
     d = meta["d"]
     parts = {}
@@ -75,9 +72,9 @@ def statistics_for(spark: SparkSession, root: str, state: str, degree: int, fres
     ``fresh`` says the state folder was just created, so nothing can be
     recorded there yet and the lookup is skipped.
     """
-    path = f"{state}/fold_statistics"
-    if not fresh and _path_exists(spark, path):
-        return load_statistics(spark, path)
+    path = f"{state}/fold_statistics-degree{degree}"
+    if not fresh and (known := load_statistics(spark, path)) is not None:
+        return known
     st = split_statistics(song_lines(spark, root), degree)
     if st.min_year is None:
         raise ValueError("the song table holds no valid line")
@@ -85,45 +82,35 @@ def statistics_for(spark: SparkSession, root: str, state: str, degree: int, fres
     return st
 
 
-def recorded_scores(spark: SparkSession, state: str) -> dict[int, list[tuple[int, float | None]]]:
-    path = f"{state}/fold_scores"
-    if not _path_exists(spark, path):
-        return {}
-    out: dict[int, list] = {}
-    for r in spark.read.parquet(path).collect():
-        out.setdefault(r["candidate_id"], []).append((r["fold"], r["rmse"]))
+def recorded_scores(spark: SparkSession, state: str) -> dict[str, list[tuple[int, float | None]]]:
+    """Fold scores of finished settings; a setting names its model, features and parameters."""
+    recorded = read_if_written(spark, f"{state}/fold_scores", FOLD_SCORE_SCHEMA)
+    out: dict[str, list] = {}
+    for r in recorded.distinct().orderBy("setting", "fold").collect() if recorded is not None else []:
+        out.setdefault(r["setting"], []).append((r["fold"], r["rmse"]))
     return out
 
 
-def record_scores(spark: SparkSession, state: str, rows: list[tuple[int, int, float | None]]) -> None:
-    spark.createDataFrame(rows, FOLD_SCORE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/fold_scores")
-
-
 class ScoreRecorder:
-    """Buffers finished candidates and appends them to the score table.
+    """Appends each setting's fold scores to the score table as soon as it is finished.
 
-    ``flush`` is called when the buffered work took longer than the last
-    flush did, on request, and at the end of the run.
+    A search that nobody can resume, as its folder is new, writes them once at the end.
     """
 
-    def __init__(self, spark: SparkSession, state: str, flush_cost: float = 0.5):
-        self.spark, self.state, self.flush_cost = spark, state, flush_cost
-        self.rows: list[tuple[int, int, float | None]] = []
-        self.pending_work = 0.0
+    def __init__(self, spark: SparkSession, state: str, resumable: bool):
+        self.spark, self.state, self.resumable = spark, state, resumable
+        self.rows: list[tuple[str, int, float | None]] = []
 
-    def add(self, cid: int, scores: list[tuple[int, float | None]], work_seconds: float) -> None:
-        self.rows.extend((cid, k, s) for k, s in scores)
-        self.pending_work += work_seconds
-        if self.pending_work >= self.flush_cost:
+    def add(self, setting: str, scores: list[tuple[int, float | None]]) -> None:
+        self.rows.extend((setting, k, s) for k, s in scores)
+        if self.resumable:
             self.flush()
 
     def flush(self) -> None:
-        if not self.rows:
-            return
-        t0 = time.perf_counter()
-        record_scores(self.spark, self.state, self.rows)
-        self.flush_cost = time.perf_counter() - t0
-        self.rows, self.pending_work = [], 0.0
+        if self.rows:
+            rows = self.spark.createDataFrame(self.rows, FOLD_SCORE_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(f"{self.state}/fold_scores")
+            self.rows = []
 
 
 def elastic_net_fold_scores(st: SplitStatistics, reg: float, alpha: float) -> list[tuple[int, float | None]]:
@@ -177,20 +164,21 @@ def run_grid(
     state = state or new_work_dir(spark, f"grid_cv_deg{degree}")
     grid = [r.asDict() for r in read_table(spark, root, "search_grid").orderBy("candidate_id").collect()]
     st = statistics_for(spark, root, state, degree, fresh)
-    done = {} if fresh else recorded_scores(spark, state)
-    recorder = ScoreRecorder(spark, state)
+    recorded = {} if fresh else recorded_scores(spark, state)
+    done = {}
+    recorder = ScoreRecorder(spark, state, resumable=not fresh)
     fresh = 0
     for cand in grid:
         cid = cand["candidate_id"]
-        if cid in done:
+        setting = " ".join([f"elastic_net degree={degree}", *(f"{name}={value}" for name, value in sorted(cand.items()))])
+        if setting in recorded:
+            done[cid] = recorded[setting]
             continue
-        t0 = time.perf_counter()
         scores = elastic_net_fold_scores(st, cand["reg_param"], cand["elastic_net_param"])
-        recorder.add(cid, scores, time.perf_counter() - t0)
+        recorder.add(setting, scores)
         done[cid] = scores
         fresh += 1
         if stop_after is not None and fresh >= stop_after:
-            recorder.flush()
             raise StopRequested(f"stopped after {fresh} candidates")
     recorder.flush()
     return grid, done, st, state
@@ -213,21 +201,20 @@ def _grid_frame(spark: SparkSession, grid: list[dict], scores: dict[int, list])
 def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) -> DataFrame:
     """Score the grid, then refit the best candidate on all training rows.
 
-    The refit is saved as ``state/best_model`` and its training RMSE is
-    recorded in the one-row table ``state/best``.
+    The refit is saved under ``state``; the table ``state/best`` has its
+    training RMSE and its path, one row for each degree searched.
     """
     fresh = state is None
     state = state or new_work_dir(spark, f"grid_cv_deg{degree}")
     grid, scores, st, state = run_grid(spark, root, degree, state, fresh=fresh)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], best["elastic_net_param"])
-    if fresh or not path_exists(spark, f"{state}/best_model"):
-        model.save(f"{state}/best_model")
-    if fresh or not path_exists(spark, f"{state}/best"):
-        summary = [(best["candidate_id"], float(best["reg_param"]), float(model.getOrDefault(model.trainRmse)))]
-        spark.createDataFrame(summary, "candidate_id int, reg_param double, train_rmse double").write.parquet(
-            f"{state}/best"
-        )
+    recorded = None if fresh else read_if_written(spark, f"{state}/best", BEST_SCHEMA)
+    if recorded is None or recorded.where(F.col("degree") == degree).isEmpty():
+        path = f"{state}/best_model-{uuid.uuid4().hex[:12]}"
+        model.save(path)
+        summary = [(degree, best["candidate_id"], float(best["reg_param"]), float(model.getOrDefault(model.trainRmse)), path)]
+        spark.createDataFrame(summary, BEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/best")
     log.info(
         "best candidate %s (reg_param %s): training RMSE %.6f",
         best["candidate_id"], best["reg_param"], model.getOrDefault(model.trainRmse),
@@ -258,8 +245,7 @@ def _best_model(spark: SparkSession, root: str, degree: int, state: str | None):
     grid, scores, st, state = run_grid(spark, root, degree, state, fresh=fresh)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], 0.1)
-    if fresh or not path_exists(spark, f"{state}/chosen_model"):
-        model.save(f"{state}/chosen_model")
+    model.save(f"{state}/chosen_model-{uuid.uuid4().hex[:12]}")
     return best, model
 
 
@@ -291,19 +277,20 @@ def gd_iteration_cv(
     state = state or new_work_dir(spark, "gd_iteration_cv")
     iters = sorted({r["max_iter"] for r in read_table(spark, root, "search_grid").select("max_iter").collect()})
     st = statistics_for(spark, root, state, 1, fresh)
-    done = {} if fresh else recorded_scores(spark, state)
-    recorder = ScoreRecorder(spark, state)
+    recorded = {} if fresh else recorded_scores(spark, state)
+    done = {}
+    recorder = ScoreRecorder(spark, state, resumable=not fresh)
     fresh = 0
     for m in iters:
-        if m in done:
+        setting = f"gradient_descent steps={m}"
+        if setting in recorded:
+            done[m] = recorded[setting]
             continue
-        t0 = time.perf_counter()
         scores = gd_fold_scores(st, m)
-        recorder.add(m, scores, time.perf_counter() - t0)
+        recorder.add(setting, scores)
         done[m] = scores
         fresh += 1
         if stop_after is not None and fresh >= stop_after:
-            recorder.flush()
             raise StopRequested(f"stopped after {fresh} settings")
     recorder.flush()
     data = [(m, mean_score(done[m])) for m in iters]

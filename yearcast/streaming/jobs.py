@@ -34,7 +34,7 @@ from yearcast.plans.ingest import (
     classify_song_lines,
     with_side,
 )
-from yearcast.session import new_work_dir, table_path
+from yearcast.session import new_work_dir, read_if_written, table_path
 from yearcast.sources import songs as S
 
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -208,9 +208,20 @@ def stream_scoring(
 
 
 def fresh_song_scoring_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Stream ``fresh_song_lines`` through the saved elastic-net pipeline."""
+    """Stream ``fresh_song_lines`` through the saved elastic-net pipeline.
+
+    Called again with the same ``state``, it goes on with the same model and
+    scores only requests that came since.
+    """
     from yearcast.plans.scoring import fit_and_save
 
     state = state or new_work_dir(spark, "fresh_scoring_stream")
-    path, _ = fit_and_save(spark, root, state, "elastic_net")
+    saved = read_if_written(spark, f"{state}/model", "path string")
+    known = saved.first() if saved is not None else None
+    if known is None:
+        path, _ = fit_and_save(spark, root, f"{state}/fit-{uuid.uuid4().hex[:12]}", "elastic_net")
+        # Written last, so that only a whole pipeline is found after a stop.
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{state}/model")
+    else:
+        path = known["path"]
     return stream_scoring(spark, table_path(root, "fresh_song_lines"), path, state)
