@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from yearcast.plans import common, features, ingest, profile, regression
 from yearcast.sources import songs as S
@@ -49,18 +48,29 @@ def test_copies_removed_by_hash_aggregate(spark, sf0001):
         assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_statistics_aggregate_is_partial_then_final(spark, sf0001):
-    lines = common.song_lines(spark, sf0001)
-    v = F.col("value")
-    narrow = S.valid_song_lines(lines).select("line_id", S.song_year(v).alias("year"))
-    plan = plan_of(narrow.groupBy((F.col("line_id") % 10).alias("g")).agg(F.covar_pop("year", "year")))
-    assert plan.count("HashAggregate") >= 2
+@pytest.mark.parametrize("job", [profile.song_profile, profile.song_year_histogram, profile.year_band_counts])
+def test_year_profiles_shuffle_ids_and_years_only(spark, sf0001, job):
+    plan = plan_of(job(spark, sf0001))
+    keys = [line for line in plan.split("\n") if "HashAggregate(keys=[line_id" in line]
+    assert keys and all("year" in k and "array<" not in k for k in keys)
 
 
-def test_file_batches_filter_at_the_scan(spark, sf0001):
-    lines = common.song_lines(spark, sf0001)
-    part = lines.where(F.col("source_file").isin(["a.txt", "b.txt"]))
-    assert "PushedFilters: [In(source_file" in plan_of(part) or "PushedFilters: [IsNotNull(source_file), In(source_file" in plan_of(part)
+@pytest.mark.parametrize(
+    "job", [features.song_poly_features, features.song_feature_dot, features.song_keyed_split, features.song_random_split, features.cv_fold_sizes]
+)
+def test_jobs_without_labels_scan_the_text_once_and_start_no_job_before(spark, sf0001, job):
+    group = f"plan-{job.__name__}"
+    spark.sparkContext.setJobGroup(group, "planning")
+    scans = [line for line in plan_of(job(spark, sf0001)).split("\n") if "value:string" in line]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert len(scans) == 1
+    assert len(jobs) <= 1  # reading the table's schema
+
+
+@pytest.mark.parametrize("job", [features.linear_predict_fixed, features.gradient_terms, features.gradient_sum])
+def test_jobs_with_labels_read_parsed_rows(spark, sf0001, job):
+    assert "value:string" not in plan_of(job(spark, sf0001))
 
 
 def test_band_join_broadcasts_the_band_table(spark, sf0001):

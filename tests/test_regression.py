@@ -274,3 +274,38 @@ def test_a_search_that_breaks_off_keeps_finished_candidates_and_stays_apart_from
     alone = {r.max_iter: r.cv_rmse for r in tuning.gd_iteration_cv(spark, sf0001).collect()}
     shared = {r.max_iter: r.cv_rmse for r in tuning.gd_iteration_cv(spark, sf0001, scratch_dir).collect()}
     assert shared == pytest.approx(alone)
+
+
+def test_random_split_places_every_prepared_row_once(spark, sf0001):
+    split = features.song_random_split(spark, sf0001).collect()
+    ids = [r["line_id"] for r in features.song_keyed_split(spark, sf0001).collect()]
+    assert sorted(r["line_id"] for r in split) == sorted(ids)
+    assert abs(sum(r["is_train"] for r in split) / len(split) - 0.8) < 0.05
+
+
+def test_saved_polynomial_pipeline_scores_raw_lines(spark, sf0001, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    tuning.polynomial_grid_cv(spark, sf0001, state=scratch_dir)
+    best = spark.read.parquet(f"{scratch_dir}/best").first()
+    lines = common.song_lines(spark, sf0001).select("line_id", "value")
+    scored = PipelineModel.load(best["path"]).transform(lines).select("line_id", "prediction").distinct()
+    errors = features.training_rows(spark, sf0001).join(scored, "line_id").selectExpr("sqrt(avg(pow(prediction - label, 2))) as rmse")
+    assert errors.first()["rmse"] == pytest.approx(best["train_rmse"], rel=1e-9)
+
+
+@pytest.mark.parametrize("method", ["elastic_net", "moments", "per_iteration"])
+def test_estimators_take_vectors_and_arrays_alike(spark, method):
+    from pyspark.ml.functions import array_to_vector
+
+    from yearcast.models.stages import ElasticNetRegression, GradientDescentRegression
+
+    rows = [([i % 7 / 3, i % 5 / 2, i % 3 / 1.0], float(i % 11)) for i in range(60)]
+    arrays = spark.createDataFrame(rows, "features array<double>, label double")
+    vectors = arrays.withColumn("features", array_to_vector("features"))
+    estimator = ElasticNetRegression() if method == "elastic_net" else GradientDescentRegression(maxIter=3, stepSize=0.1, method=method)
+    predicted = [
+        sorted(r["prediction"] for r in estimator.fit(fitted_on).transform(scored).collect())
+        for fitted_on, scored in ((arrays, arrays), (vectors, vectors), (vectors, arrays))
+    ]
+    assert predicted[0] == pytest.approx(predicted[1]) and predicted[0] == pytest.approx(predicted[2])

@@ -7,11 +7,13 @@ be copied (as cross-validation does).
 
 * :class:`SongLineFeaturizer` turns a raw song line into ``features`` (fields
   2 to 4 as DOUBLE) and ``label`` (field 1 minus a fixed offset).
-* :class:`PolynomialFeatures` expands a fixed-width feature array.
+* :class:`PolynomialFeatures` expands fixed-width features.
 * :class:`ElasticNetRegression` fits the exact elastic-net minimiser from one
   moments aggregate; its model is :class:`LinearRegressionFit`.
 * :class:`GradientDescentRegression` runs full-batch gradient descent without
   intercept; its model is :class:`GradientDescentModel`.
+
+Feature columns may be arrays or Spark ML vectors.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.functions import text as T
@@ -33,6 +37,11 @@ from yearcast.operators.moments import collect_moments
 from yearcast.sources.songs import scoring_valid
 
 
+def feature_array(dataset: DataFrame, name: str) -> Column:
+    """The column ``name`` as an array of numbers, whether it is one or a Spark ML vector."""
+    return vector_to_array(name) if isinstance(dataset.schema[name].dataType, VectorUDT) else F.col(name)
+
+
 class SongLineFeaturizer(
     Transformer, HasInputCol, HasFeaturesCol, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable
 ):
@@ -84,7 +93,7 @@ class PolynomialFeatures(Transformer, HasInputCol, DefaultParamsReadable, Defaul
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = poly_expand(F.col(self.getInputCol()), self.getOrDefault(self.width), self.getOrDefault(self.degree))
+        out = poly_expand(feature_array(dataset, self.getInputCol()), self.getOrDefault(self.width), self.getOrDefault(self.degree))
         return dataset.withColumn(self.getOrDefault(self.outputCol), out)
 
 
@@ -117,7 +126,7 @@ class LinearRegressionFit(Model, _RegressionParams, DefaultParamsReadable, Defau
         return list(self.getOrDefault(self.coefficients))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        pred = F.lit(self.getOrDefault(self.intercept)) + dot_fixed(F.col(self.getFeaturesCol()), self.weights())
+        pred = F.lit(self.getOrDefault(self.intercept)) + dot_fixed(feature_array(dataset, self.getFeaturesCol()), self.weights())
         return dataset.withColumn(self.getPredictionCol(), pred)
 
 
@@ -147,9 +156,9 @@ class ElasticNetRegression(Estimator, _RegressionParams, DefaultParamsReadable,
 
     def _fit(self, dataset: DataFrame) -> LinearRegressionFit:
         d = self.getOrDefault(self.width)
-        f = F.col(self.getFeaturesCol())
+        f = feature_array(dataset, self.getFeaturesCol())
         xs = [f[j] for j in range(d)]
-        rows = dataset.where(f.isNotNull() & F.col(self.getLabelCol()).isNotNull())
+        rows = dataset.where(F.col(self.getFeaturesCol()).isNotNull() & F.col(self.getLabelCol()).isNotNull())
         moments, _ = collect_moments(rows, xs, F.col(self.getLabelCol()))
         m = moments[None]
         reg, alpha = self.getOrDefault(self.regParam), self.getOrDefault(self.elasticNetParam)
@@ -187,7 +196,7 @@ class GradientDescentModel(Model, _RegressionParams, DefaultParamsReadable, Defa
         return list(self.getOrDefault(self.trainingError))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        pred = dot_fixed(F.col(self.getFeaturesCol()), self.getWeights())
+        pred = dot_fixed(feature_array(dataset, self.getFeaturesCol()), self.getWeights())
         return dataset.withColumn(self.getPredictionCol(), pred)
 
 
@@ -217,13 +226,13 @@ class GradientDescentRegression(Estimator, _RegressionParams, DefaultParamsReada
     def _fit(self, dataset: DataFrame) -> GradientDescentModel:
         d = self.getOrDefault(self.width)
         iters, alpha = self.getOrDefault(self.maxIter), self.getOrDefault(self.stepSize)
-        f, y = F.col(self.getFeaturesCol()), F.col(self.getLabelCol())
-        rows = dataset.where(f.isNotNull() & y.isNotNull())
+        f, y = feature_array(dataset, self.getFeaturesCol()), F.col(self.getLabelCol())
+        rows = dataset.where(F.col(self.getFeaturesCol()).isNotNull() & y.isNotNull())
         if self.getOrDefault(self.method) == "per_iteration":
             from yearcast.session import ensure_checkpoint_dir
 
             ensure_checkpoint_dir(dataset.sparkSession)
-            rows = rows.select(self.getFeaturesCol(), self.getLabelCol()).checkpoint()
+            rows = rows.select(f.alias(self.getFeaturesCol()), self.getLabelCol()).checkpoint()
             w, errors = descend_per_iteration(rows, d, iters, alpha, self.getFeaturesCol(), self.getLabelCol())
         else:
             moments, _ = collect_moments(rows, [f[j] for j in range(d)], y)

@@ -17,10 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Band tables larger than this are joined without a broadcast hint.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def range_count(c: Column, lo: int, hi: int) -> Column:
     """Rows with ``lo <= c <= hi`` (both ends inclusive), 0 when none."""
     return F.count_if(c.between(lo, hi))
@@ -51,9 +47,15 @@ def column_stats(df: DataFrame, c: str) -> DataFrame:
     return df.agg(F.min(c).alias("min"), F.avg(c).alias("mean"), F.max(c).alias("max"))
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast a dimension table only after checking that it is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
+def _in_bands(hist: DataFrame, bands: DataFrame) -> DataFrame:
+    """The rows of ``hist`` (column ``v``) in each band they fall into, and one empty row per band.
+
+    The band table is small beside any threshold for broadcasts, which Spark
+    checks; ``hist`` holds one row per distinct value.
+    """
+    inside = hist.join(bands, F.col("v").between(F.col("year_lo"), F.col("year_hi")))
+    every = bands.select("band_id", "band_name")
+    return inside.drop("v", "year_lo", "year_hi").unionByName(every, allowMissingColumns=True)
 
 
 def band_counts(values: DataFrame, bands: DataFrame, value_col: str = "year") -> DataFrame:
@@ -62,13 +64,8 @@ def band_counts(values: DataFrame, bands: DataFrame, value_col: str = "year") ->
     Returns ``band_id, band_name, n``; a band holding nothing has ``n = 0``.
     """
     hist = values.groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    b = _maybe_broadcast(bands.select("band_id", "band_name", "year_lo", "year_hi"))
-    joined = b.join(
-        hist, (hist["v"] >= b["year_lo"]) & (hist["v"] <= b["year_hi"]), "left"
-    )
-    return joined.groupBy("band_id", "band_name").agg(
-        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n")
-    )
+    found = _in_bands(hist, bands.select("band_id", "band_name", "year_lo", "year_hi"))
+    return found.groupBy("band_id", "band_name").agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def band_error(
@@ -78,11 +75,8 @@ def band_error(
     hist = scored.groupBy(F.col(value_col).alias("v")).agg(
         F.count(F.lit(1)).alias("c"), F.sum(err_col).alias("s")
     )
-    b = _maybe_broadcast(bands.select("band_id", "band_name", "year_lo", "year_hi"))
-    joined = b.join(
-        hist, (hist["v"] >= b["year_lo"]) & (hist["v"] <= b["year_hi"]), "left"
-    )
-    agg = joined.groupBy("band_id", "band_name").agg(
+    found = _in_bands(hist, bands.select("band_id", "band_name", "year_lo", "year_hi"))
+    agg = found.groupBy("band_id", "band_name").agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"), F.sum("s").alias("s")
     )
     return agg.select(

@@ -2,8 +2,9 @@
 
 Prepared rows are ``line_id, label, features``: valid lines with at least
 four fields, label = year (not truncated) minus the smallest valid year of
-the whole table, features = fields 2 to 4.  The minimum is a global
-aggregate computed once, before any split.
+the whole table, features = fields 2 to 4.  Jobs that need the label write
+the parsed rows first and take the minimum from there; the others never
+compute it.  Either way the raw text is parsed once.
 """
 
 from __future__ import annotations
@@ -16,18 +17,17 @@ from yearcast.operators.gradient import gradient_sum_aggs, gradient_terms as gra
 from yearcast.operators.split import keyed_split, random_split_flags
 from yearcast.plans.common import labelled, song_lines, write_narrow
 from yearcast.session import new_work_dir
-from yearcast.sources.songs import min_valid_year, prepared_rows
+from yearcast.sources.songs import prepared_features, prepared_ids
 
 FIXED_WEIGHTS = [1.0, 2.0, 3.0]
 DOT_WEIGHTS = [0.5, -1.0, 2.0]
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    lines = song_lines(spark, root)
-    m = min_valid_year(lines)
-    if m is None:
-        return spark.createDataFrame([], "line_id bigint, label double, features array<double>")
-    return prepared_rows(lines, m)
+    """All prepared rows with their side of the keyed split (``is_train, fold``)."""
+    narrow = write_narrow(spark, song_lines(spark, root), new_work_dir(spark, "prepared"))
+    smallest = narrow.agg(F.min("year")).first()[0]
+    return labelled(narrow, smallest or 0)
 
 
 def song_label_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -51,28 +51,28 @@ def song_label_features(spark: SparkSession, root: str, out: str | None = None)
 
 def song_poly_features(spark: SparkSession, root: str) -> DataFrame:
     """Degree-two expansion x, x², y, xy, y², z, xz, yz, z² of every prepared row."""
-    return prepared(spark, root).select("line_id", poly_expand("features", 3, 2).alias("poly"))
+    return prepared_features(song_lines(spark, root)).select("line_id", poly_expand("features", 3, 2).alias("poly"))
 
 
 def song_feature_dot(spark: SparkSession, root: str, w=DOT_WEIGHTS) -> DataFrame:
     """Inner product of each prepared row's features with a constant vector."""
-    return prepared(spark, root).select("line_id", dot_const("features", list(w)).alias("dot"))
+    return prepared_features(song_lines(spark, root)).select("line_id", dot_const("features", list(w)).alias("dot"))
 
 
 def song_keyed_split(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable 80/20 split keyed on line id, ten folds on the training side."""
-    return keyed_split(prepared(spark, root)).select("line_id", "is_train", "fold")
+    return keyed_split(prepared_ids(song_lines(spark, root)))
 
 
 def song_random_split(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """Seeded random 80/20 split; each prepared row exactly once."""
-    return random_split_flags(prepared(spark, root), 0.8, seed).select("line_id", "is_train")
+    return random_split_flags(prepared_ids(song_lines(spark, root)), 0.8, seed)
 
 
 def cv_fold_sizes(spark: SparkSession, root: str, folds: int = 10) -> DataFrame:
     """Training rows per fold 0..9, 0 for an empty fold."""
     counts = (
-        keyed_split(prepared(spark, root), folds=folds)
+        keyed_split(prepared_ids(song_lines(spark, root)), folds=folds)
         .where(F.col("is_train"))
         .groupBy("fold")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -84,7 +84,7 @@ def cv_fold_sizes(spark: SparkSession, root: str, folds: int = 10) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_split(prepared(spark, root)).where(F.col("is_train"))
+    return prepared(spark, root).where(F.col("is_train"))
 
 
 def linear_predict_fixed(spark: SparkSession, root: str, w=FIXED_WEIGHTS) -> DataFrame:

@@ -9,6 +9,8 @@ reading one side prunes the other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,13 +236,13 @@ def bank_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return B.bank_load_audit(bank_lines(spark, root))
 
 
-def register_bank_view(spark: SparkSession, root: str, view: str = "bank") -> None:
-    B.typed_bank(bank_lines(spark, root)).createOrReplaceTempView(view)
+def register_bank_view(spark: SparkSession, root: str, view: str = "bank", columns: Sequence[str] = B.TYPED_COLUMNS) -> None:
+    B.typed_bank(bank_lines(spark, root), columns).createOrReplaceTempView(view)
 
 
 def bank_age_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Customers per age below 70, by SQL over the typed view ``bank``."""
-    register_bank_view(spark, root)
+    register_bank_view(spark, root, columns=["age"])
     return spark.sql(BANK_AGE_HISTOGRAM_SQL)
 
 
@@ -251,13 +253,13 @@ def bank_age_histogram_top20(spark: SparkSession, root: str) -> DataFrame:
 
 def bank_job_counts(spark: SparkSession, root: str) -> DataFrame:
     """Typed bank rows per exact job text."""
-    typed = B.typed_bank(bank_lines(spark, root))
+    typed = B.typed_bank(bank_lines(spark, root), ["job"])
     return typed.groupBy("job").agg(F.count(F.lit(1)).alias("n"))
 
 
 def bank_balance_by_job(spark: SparkSession, root: str) -> DataFrame:
     """Count, min, mean and max balance per job."""
-    typed = B.typed_bank(bank_lines(spark, root))
+    typed = B.typed_bank(bank_lines(spark, root), ["job", "balance"])
     return typed.groupBy("job").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("balance").alias("min_balance"),

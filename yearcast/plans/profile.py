@@ -1,7 +1,7 @@
 """Profiles of the typed song table: counts, year ranges, histograms, quantiles.
 
-Each job reads the raw ``song_lines`` table from ``root``, parses it with the
-typed ingest (each line_id once) and answers with one aggregate.
+Each job reads the raw ``song_lines`` table from ``root``, parses only the
+columns it needs (each line_id once) and answers with one aggregate.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from yearcast.operators import profile as P
 from yearcast.operators.dedupe import drop_copies
 from yearcast.plans.common import song_lines
 from yearcast.session import read_table
-from yearcast.sources.songs import typed_songs, valid_song_lines
+from yearcast.sources.songs import song_years, typed_songs, valid_song_lines
 
 
 def song_profile(spark: SparkSession, root: str) -> DataFrame:
     """Valid songs, two overlapping year-range counts, and min / mean / max year."""
-    out = P.year_profile(typed_songs(song_lines(spark, root)))
+    out = P.year_profile(song_years(song_lines(spark, root)))
     return out.select(
         F.col("n_rows").cast("bigint"),
         F.col("n_1998_2000").cast("bigint"),
@@ -32,7 +32,7 @@ def song_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def song_year_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Number of valid songs per release year."""
-    return P.group_count(typed_songs(song_lines(spark, root)), "year")
+    return P.group_count(song_years(song_lines(spark, root)), "year")
 
 
 def songs_in_year_range(spark: SparkSession, root: str, lo: int = 1998, hi: int = 2000) -> DataFrame:
@@ -42,8 +42,7 @@ def songs_in_year_range(spark: SparkSession, root: str, lo: int = 1998, hi: int
 
 def year_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid songs in each named, possibly overlapping, year band."""
-    songs = typed_songs(song_lines(spark, root)).select("year")
-    return P.band_counts(songs, read_table(spark, root, "year_bands"))
+    return P.band_counts(song_years(song_lines(spark, root)), read_table(spark, root, "year_bands"))
 
 
 def feature_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +61,7 @@ def song_year_quantiles_approx(
     spark: SparkSession, root: str, probs=(0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate year quantiles; rank error about ``1 / accuracy``."""
-    songs = typed_songs(song_lines(spark, root))
+    songs = song_years(song_lines(spark, root))
     q = P.approx_quantiles(songs, "year", probs, accuracy)
     return q.select(F.col("p").cast("double"), F.col("q").cast("int").alias("year_q"))
 

@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearcast.models.stages import GradientDescentModel, LinearRegressionFit, SongLineFeaturizer
+from yearcast.models.stages import GradientDescentModel, LinearRegressionFit, PolynomialFeatures, SongLineFeaturizer
 from yearcast.operators import profile as P
 from yearcast.operators.elastic_net import fit_elastic_net
 from yearcast.operators.gradient import descend_from_moments
@@ -55,9 +55,17 @@ def gd_fit(st: SplitStatistics, iters: int = GD_ITERATIONS, alpha: float = GD_ST
     return GradientDescentModel(width=st.d, weights=as_float_list(w), trainingError=errors)
 
 
-def scoring_pipeline(min_year: int, model) -> PipelineModel:
-    """Raw song line to prediction: the featurizer with the fixed offset, then the model."""
-    return PipelineModel(stages=[SongLineFeaturizer(offset=float(min_year)), model])
+def scoring_pipeline(min_year: int, model, degree: int = 1) -> PipelineModel:
+    """Raw song line to prediction: the featurizer with the fixed offset, then the model.
+
+    A model of a higher ``degree`` reads the expanded features.
+    """
+    featurizer = SongLineFeaturizer(offset=float(min_year))
+    if degree == 1:
+        return PipelineModel(stages=[featurizer, model])
+    expansion = PolynomialFeatures(degree=degree)
+    model = model.copy({model.featuresCol: expansion.getOrDefault(expansion.outputCol)})
+    return PipelineModel(stages=[featurizer, expansion, model])
 
 
 def _narrow_job(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, SplitStatistics]:

@@ -9,10 +9,7 @@ minimiser, so candidates differing only in ``max_iter`` score the same.
 Restart safety: the fold statistics are written to the run's state folder
 before any candidate is scored, and finished candidates' fold scores are
 appended to a score table.  A rerun with the same ``state`` folder reads both
-back and scores only the candidates not yet recorded.  Records are flushed
-once the unrecorded work has cost as much time as one flush takes (measured
-as the run goes), so a stop loses at most about one flush worth of work: a
-slow candidate is recorded alone, while cheap ones are recorded together.
+back and scores only the candidates not yet recorded.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ from yearcast.operators.elastic_net import fit_elastic_net
 from yearcast.operators.gradient import descend_from_moments
 from yearcast.operators.moments import Moments
 from yearcast.plans.common import SplitStatistics, song_lines, split_statistics, terms_frame
-from yearcast.plans.regression import FEATURE_TERMS, linear_fit
+from yearcast.plans.regression import FEATURE_TERMS, linear_fit, scoring_pipeline
 from yearcast.session import new_work_dir, read_if_written, read_table
 
 log = logging.getLogger(__name__)
@@ -201,7 +198,8 @@ def _grid_frame(spark: SparkSession, grid: list[dict], scores: dict[int, list])
 def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) -> DataFrame:
     """Score the grid, then refit the best candidate on all training rows.
 
-    The refit is saved under ``state``; the table ``state/best`` has its
+    The refit is saved under ``state`` as a pipeline from raw line to
+    prediction; the table ``state/best`` has its
     training RMSE and its path, one row for each degree searched.
     """
     fresh = state is None
@@ -212,7 +210,7 @@ def _grid_job(spark: SparkSession, root: str, degree: int, state: str | None) ->
     recorded = None if fresh else read_if_written(spark, f"{state}/best", BEST_SCHEMA)
     if recorded is None or recorded.where(F.col("degree") == degree).isEmpty():
         path = f"{state}/best_model-{uuid.uuid4().hex[:12]}"
-        model.save(path)
+        scoring_pipeline(st.min_year, model, degree).save(path)
         summary = [(degree, best["candidate_id"], float(best["reg_param"]), float(model.getOrDefault(model.trainRmse)), path)]
         spark.createDataFrame(summary, BEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/best")
     log.info(
@@ -245,7 +243,7 @@ def _best_model(spark: SparkSession, root: str, degree: int, state: str | None):
     grid, scores, st, state = run_grid(spark, root, degree, state, fresh=fresh)
     best = best_candidate(grid, scores)
     model = linear_fit(st, best["reg_param"], 0.1)
-    model.save(f"{state}/chosen_model-{uuid.uuid4().hex[:12]}")
+    scoring_pipeline(st.min_year, model, degree).save(f"{state}/chosen_model-{uuid.uuid4().hex[:12]}")
     return best, model
 
 

@@ -14,6 +14,8 @@ blanks and Unicode, only double quotes are removed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +63,15 @@ def parse_bank_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def typed_bank(lines: DataFrame) -> DataFrame:
-    """Valid bank rows, each line_id once; headers are dropped anywhere."""
+TYPED_COLUMNS = ("age", "job", "marital", "education", "balance")
+
+
+def typed_bank(lines: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
+    """``line_id`` and ``columns`` of valid bank rows, each line_id once; headers are dropped anywhere."""
     return (
         parse_bank_lines(lines.select("line_id", "value"))
         .where(F.col("is_valid"))
-        .select("line_id", "age", "job", "marital", "education", "balance")
+        .select("line_id", *columns)
         .transform(drop_copies)
     )
 

@@ -189,35 +189,32 @@ def songs_view_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def min_valid_year(lines: DataFrame) -> int | None:
-    """Smallest year over all valid lines of the whole table (a global min)."""
-    row = (
-        valid_song_lines(lines.select("value"))
-        .agg(F.min(song_year(F.col("value"))).alias("m"))
-        .first()
-    )
-    return None if row is None else row["m"]
-
-
-def prepared_rows(lines: DataFrame, min_year: int) -> DataFrame:
-    """Training rows ``line_id, label, features`` from valid lines with 4+ fields.
-
-    ``label`` is field 1 read as DOUBLE (not truncated) minus ``min_year``;
-    ``features`` are fields 2 to 4 as DOUBLE.
-    """
-    v = F.col("value")
+def song_years(lines: DataFrame) -> DataFrame:
+    """``line_id, year`` of every valid line, each line_id once."""
     return (
         valid_song_lines(lines.select("line_id", "value"))
-        .select(
-            "line_id",
-            (T.first_field(v).try_cast("double") - F.lit(float(min_year))).alias("label"),
-            song_features(v, "double").alias("features"),
-        )
-        .where(F.size("features") == N_FEATURES)
+        .select("line_id", song_year(F.col("value")).alias("year"))
         .transform(drop_copies)
     )
 
 
+def _full_lines(lines: DataFrame) -> DataFrame:
+    """Valid lines with a year and at least ``N_FEATURES`` fields after it."""
+    full = F.size(T.leading_fields(F.col("value"), N_FEATURES)) == N_FEATURES
+    return valid_song_lines(lines.select("line_id", "value")).where(full)
+
+
+def prepared_ids(lines: DataFrame) -> DataFrame:
+    """``line_id`` of every line that can serve for training, once."""
+    return _full_lines(lines).select("line_id").transform(drop_copies)
+
+
+def prepared_features(lines: DataFrame) -> DataFrame:
+    """``line_id, features`` (fields 2 to 4 as DOUBLE) of the lines of :func:`prepared_ids`."""
+    features = song_features(F.col("value"), "double")
+    return _full_lines(lines).select("line_id", features.alias("features")).transform(drop_copies)
+
+
 def scoring_year_float(value: Column) -> Column:
     """Field 1 of a scoring line as a float; null when blank."""
     return T.first_field(value).try_cast("float")
