@@ -38,4 +38,5 @@ def components(links: DataFrame) -> DataFrame:
     if labels is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
-    return labels.join(smallest, "label").select("id", "component")
+    # Written, so that Spark knows the real size when it plans joins with the result.
+    return saved(labels.join(smallest, "label").select("id", "component"), "components")

@@ -129,7 +129,7 @@ def _cluster_links(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     links = saved(
         compare(sets.join(small, "cluster").withColumn("task", F.pmod(F.xxhash64("cluster"), F.lit(tasks)))), "links"
     )
-    large = sizes.where(F.col("docs") > NODE_DOCS)
+    large = saved(sizes.where(F.col("docs") > NODE_DOCS), "large-clusters")
     if large.isEmpty():
         return links
     # A large cluster is dealt out to nodes.  All nodes also get the same few
@@ -150,7 +150,7 @@ def _cluster_links(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     largest = counted.groupBy("cluster").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("others")
     )
-    big = big.join(largest.where("others > 0"), "cluster")
+    big = big.join(saved(largest.where("others > 0"), "largest"), "cluster")
     others = big.where("component != largest").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), nodes(F.col("others"))))
     left = others.withColumn("node", all_of(F.col("docs")))
     right = big.withColumn("part", all_of(F.col("others")))
@@ -179,7 +179,8 @@ def shingle_groups(docs: DataFrame, size: int = SHINGLE_WORDS, share: tuple[int,
     same = ["n_shingles", "mark", "mark2"]
     kinds = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     kinds = saved(kinds, "shingle-kinds")
-    keys = kinds.select(F.col("first_id").alias("a"), F.explode("bands").alias("key"))
+    # Dealt by key once; the aggregate and the join below both use that shuffle.
+    keys = kinds.select(F.col("first_id").alias("a"), F.explode("bands").alias("key")).repartition("key")
     hubs = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
     clusters = components(keys.join(hubs, "key").select("a", "b"))
     members = docs.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
