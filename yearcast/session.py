@@ -45,7 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
             "jobs keep their outputs and restart state there"
         )
     folder = tempfile.mkdtemp(prefix="yearcast-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
