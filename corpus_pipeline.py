@@ -23,9 +23,14 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id."""
-    groups = shingle_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of similar ones: that with the smallest id, once if its row is repeated."""
+    firsts = shingle_groups(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times"))
+    firsts = saved(firsts, "group-firsts")
+    repeated = firsts.where("times > 1")
+    if repeated.isEmpty():
+        return docs.join(firsts, "doc_id", "left_semi")
+    copies = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(firsts.where("times = 1"), "doc_id", "left_semi").unionByName(copies)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
