@@ -22,7 +22,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 GUARD_WORDS = 50
 MAX_CHAR_DISTANCE = 0.27
-MAX_WORD_DISTANCE = 0.5
+#: A text of n words may be as far as sqrt(WORD_DRIFT ** 2 + WORD_CHANCE ** 2 / n) from the common words
+#: of its language: texts differ a little by subject, and short ones by chance as well.
+WORD_DRIFT, WORD_CHANCE = 0.16, 2.0
 SYMBOLS = r"[#*$%&|<>]+"
 CHAR_CLASSES = ["[a-z]+", "[A-Z]+", "[0-9]+", r"[\x00-\x20]+", SYMBOLS, r"[^\x00-\x7F]+"]
 #: Frequent function words by language code.
@@ -130,13 +132,18 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
+def max_word_distance(n_words: Column) -> Column:
+    """How far a text of ``n_words`` words may be from the common words of its language."""
+    return F.sqrt(F.lit(WORD_DRIFT**2) + F.lit(WORD_CHANCE**2) / n_words)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The profile of every text with ``base_failed``, the two distances and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them repeated.
     ``kept`` is false for those and for texts of at least 50 words that are
-    further from their language than ``MAX_CHAR_DISTANCE`` or
-    ``MAX_WORD_DISTANCE``.  Rows without a language are compared by the
+    further from their language than ``MAX_CHAR_DISTANCE`` by characters or
+    than ``max_word_distance`` by common words.  Rows without a language are compared by the
     characters of all such rows; languages without a word list by characters.
     """
     profile = saved(text_profile(docs), "text-profile")
@@ -156,6 +163,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     strange = F.coalesce(F.col("char_distance") > MAX_CHAR_DISTANCE, F.lit(False)) | F.coalesce(
-        F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)
+        F.col("word_distance") > max_word_distance(F.col("n_words")), F.lit(False)
     )
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange)
