@@ -91,16 +91,21 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         row = last
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of rows of bytes begin and end."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = ~_BLANK[data]
+    begins = inside[1:] & ~inside[:-1]
+    stops = inside[:-1] & ~inside[1:]
+    cuts = offsets[1:-1]
+    cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a word ends where its row does
+    begins[cuts] = stops[cuts] = True
+    return np.flatnonzero(begins), np.flatnonzero(stops)
+
+
 def hashed_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     """The hashed words of every row of a text column, a run of rows at a time."""
     for first, data, offsets in text_bytes(column):
-        inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = ~_BLANK[data]
-        begins = inside[1:] & ~inside[:-1]
-        stops = inside[:-1] & ~inside[1:]
-        cuts = offsets[1:-1]
-        cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a word ends where its row does
-        begins[cuts] = stops[cuts] = True
-        starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
+        starts, ends = word_spans(data, offsets)
         words = span_hashes(_BYTE_VALUES[_LOWER[data]], starts, ends)
         yield Texts(first, words, np.searchsorted(starts, offsets))

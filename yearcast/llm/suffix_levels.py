@@ -1,15 +1,16 @@
 """Passages that occur more than once in a text collection, found with a growing suffix index.
 
-A passage of ``LENGTH`` bytes is recognised by one suffix that begins in it:
-the one whose first ``SEED`` bytes have the smallest hash.  Equal passages have
-the same such suffix at the same place, so an index needs only about every
-185th suffix.
+Passages have a fixed length in bytes or in words (``Measure``).  One is
+recognised by one suffix that begins in it: the one whose first few units have
+the smallest hash.  Equal passages have the same such suffix at the same place,
+so for 400 bytes an index needs only about every 185th suffix.
 
 New batches of suffixes are sorted and merge-scanned against the levels of the
 index; then the batch becomes a level, and levels of equal size merge, so that
 each suffix is rewritten a logarithmic number of times.  Suffixes found more
-than once are looked at closely: their surroundings are compared byte by byte,
-by the hashes of all passages in them.
+than once are looked at closely: their surroundings are compared unit by unit,
+by the hashes of all passages in them.  Those of one suffix meet in one task,
+unless it has very many; then each passage hash is dealt out by itself.
 
 What a document needs from other documents lies in sorted arrays that workers
 map into memory, so texts are read three times but never shuffled.
@@ -18,6 +19,7 @@ map into memory, so texts are read three times but never shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,17 +28,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.llm.array_files import read_array, write_array
-from yearcast.llm.hashing import _BYTE_VALUES, span_hashes, text_bytes
+from yearcast.llm.hashing import _BYTE_VALUES, span_hashes, text_bytes, word_spans
 from yearcast.llm.store import saved
 from yearcast.session import new_work_dir
 
 LENGTH = 400
-SEED = 32
 BATCHES = 4
+#: Different surroundings of one suffix that are compared in one task, at most.
+TASK_SURROUNDINGS = 2000
+CROWDED = -1
 ENTRY = "doc_id long, at int, n int, key long, mark long"
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
+@dataclass(frozen=True)
+class Measure:
+    """Passages of ``length`` bytes or words, found by suffixes of ``seed`` of them."""
+
+    length: int
+    seed: int
+    words: bool = False
+
+    def units(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A value for each unit of some texts, the texts' bounds in units, and where units begin and end."""
+        values = _BYTE_VALUES[data]
+        if not self.words:
+            at = np.arange(len(data) + 1)
+            return values, offsets, at[:-1], at[1:]
+        starts, ends = word_spans(data, offsets)
+        return span_hashes(values, starts, ends), np.searchsorted(starts, offsets), starts, ends
+
+
+BYTES = Measure(LENGTH, 32)
+
+
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
     blocks = np.concatenate([values, np.full(-len(values) % width, ~np.uint64(0))]).reshape(-1, width)
@@ -46,32 +71,37 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1 : width - 1 + n])
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(measure: Measure):
     """For every document its chosen suffixes, with the run of passages that each stands for."""
-    for batch in batches:
-        for first, data, offsets in text_bytes(batch["text"]):
-            row = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - LENGTH + 1, 0))
-            if not len(row):
-                continue
-            begins = np.flatnonzero(np.diff(row, prepend=-1))
-            passages = np.arange(len(row)) - np.repeat(begins, np.diff([*begins, len(row)])) + offsets[row]
-            values = _BYTE_VALUES[data]
-            at = np.arange(len(data) - SEED + 1)
-            seeds = span_hashes(values, at, at + SEED)
-            chosen = _sliding_least((seeds & ~_PLACE) | at.astype(np.uint64), LENGTH - SEED + 1)[passages] & _PLACE
-            start = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])]))
-            n = np.diff([*start, len(row)])
-            places = passages[start]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].slice(first, len(offsets) - 1).take(pa.array(row[start])),
-                    pa.array((places - offsets[row[start]]).astype(np.int32)),
-                    pa.array(n.astype(np.int32)),
-                    pa.array(seeds[chosen[start].astype(np.int64)].view(np.int64)),
-                    pa.array(span_hashes(values, places, places + n + LENGTH - 1).view(np.int64)),
-                ],
-                ["doc_id", "at", "n", "key", "mark"],
-            )
+    length, seed = measure.length, measure.seed
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_bytes(batch["text"]):
+                values, offsets, *_ = measure.units(data, offsets)
+                row = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - length + 1, 0))
+                if not len(row):
+                    continue
+                begins = np.flatnonzero(np.diff(row, prepend=-1))
+                passages = np.arange(len(row)) - np.repeat(begins, np.diff([*begins, len(row)])) + offsets[row]
+                at = np.arange(len(values) - seed + 1)
+                seeds = span_hashes(values, at, at + seed)
+                chosen = _sliding_least((seeds & ~_PLACE) | at.astype(np.uint64), length - seed + 1)[passages] & _PLACE
+                start = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])]))
+                n = np.diff([*start, len(row)])
+                places = passages[start]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].slice(first, len(offsets) - 1).take(pa.array(row[start])),
+                        pa.array((places - offsets[row[start]]).astype(np.int32)),
+                        pa.array(n.astype(np.int32)),
+                        pa.array(seeds[chosen[start].astype(np.int64)].view(np.int64)),
+                        pa.array(span_hashes(values, places, places + n + length - 1).view(np.int64)),
+                    ],
+                    ["doc_id", "at", "n", "key", "mark"],
+                )
+
+    return run
 
 
 class SuffixIndex:
@@ -133,8 +163,8 @@ class Ranges:
         return of
 
 
-def _passage_hashes(wanted: Ranges):
-    """The hashes of all passages in the wanted ranges, a row for each range."""
+def _passage_hashes(wanted: Ranges, measure: Measure, crowded: bool):
+    """The hashes of all passages in the wanted ranges: a row for each range, or for each passage if ``crowded``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = wanted.reader()
@@ -142,18 +172,26 @@ def _passage_hashes(wanted: Ranges):
             ids = batch["doc_id"].to_pylist()
             for first, data, offsets in text_bytes(batch["text"]):
                 ranges = [of(i) for i in ids[first : first + len(offsets) - 1]]
+                ranges = [r[(r[:, 2] == CROWDED) == crowded] for r in ranges]
                 sizes = [len(r) for r in ranges]
                 if not sum(sizes):
                     continue
+                values, offsets, *_ = measure.units(data, offsets)
                 at, n, bucket = np.concatenate(ranges).T.astype(np.int64)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 ends = np.cumsum(n)
                 places = np.arange(ends[-1]) + np.repeat(offsets[row] + at - (ends - n), n)
-                raw = span_hashes(_BYTE_VALUES[data], places, places + LENGTH).tobytes()
-                hashes = [raw[8 * a : 8 * b] for a, b in zip((ends - n).tolist(), ends.tolist())]
-                docs = batch["doc_id"].slice(first, len(sizes)).take(pa.array(row))
+                hashes = span_hashes(values, places, places + measure.length)
+                docs = batch["doc_id"].slice(first, len(sizes))
+                if crowded:
+                    row = np.repeat(row, n)
+                    columns = [docs.take(pa.array(row)), pa.array((places - offsets[row]).astype(np.int32)), pa.array(hashes.view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "hash"])
+                    continue
+                raw = hashes.tobytes()
+                packed = [raw[8 * a : 8 * b] for a, b in zip((ends - n).tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [docs, pa.array(at.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(hashes, pa.binary())],
+                    [docs.take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(packed, pa.binary())],
                     ["doc_id", "at", "bucket", "hashes"],
                 )
 
@@ -177,23 +215,27 @@ def _repeated_runs(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _removed(
-    repeated: Ranges, use: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], kinds: list[pa.DataType], others: list[str]
+    repeated: list[tuple[Measure, Ranges]], use: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], kinds: list[pa.DataType], others: list[str]
 ):
     """``use`` of each document's bytes and of the mask of those inside repeated passages, beside the columns ``others``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = repeated.reader()
+        readers = [(measure, ranges.reader()) for measure, ranges in repeated]
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             for first, data, offsets in text_bytes(batch["text"]):
-                found = []
-                for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                    edges = np.zeros(b - a + 1, dtype=np.int32)
-                    places = of(ids[first + k])
-                    if len(places):
-                        np.add.at(edges, places[:, 0], 1)
-                        np.add.at(edges, places[:, 0] + places[:, 1] + LENGTH - 1, -1)
-                    found.append(use(data[a:b], np.cumsum(edges)[:-1] > 0))
+                edges = np.zeros(len(data) + 1, dtype=np.int32)
+                for measure, of in readers:
+                    places = [of(i) for i in ids[first : first + len(offsets) - 1]]
+                    sizes = [len(p) for p in places]
+                    if sum(sizes):
+                        _, bounds, starts, ends = measure.units(data, offsets)
+                        at, n, _ = np.concatenate(places).T.astype(np.int64)
+                        at += np.repeat(bounds[:-1], sizes)
+                        np.add.at(edges, starts[at], 1)
+                        np.add.at(edges, ends[at + n + measure.length - 2], -1)
+                gone = np.cumsum(edges)[:-1] > 0
+                found = [use(data[a:b], gone[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), kinds)]
                 rows = batch.slice(first, len(found))
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), *columns], [*others, *names])
@@ -201,10 +243,10 @@ def _removed(
     return run
 
 
-def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> Ranges:
-    """Where passages of ``LENGTH`` bytes begin that also begin anywhere else."""
+def repeated_ranges(docs: DataFrame, measure: Measure = BYTES, batches: int = BATCHES) -> Ranges:
+    """Where passages as long as ``measure`` says begin that also begin anywhere else."""
     buckets = max(12, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
-    entries = saved(docs.mapInArrow(_entries, ENTRY), "suffixes")
+    entries = saved(docs.mapInArrow(_entries(measure), ENTRY), "suffixes")
     index, keys = SuffixIndex(), None
     for k in range(batches):
         found = index.add(entries.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
@@ -214,11 +256,16 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> Ranges:
     kinds = saved(kinds.join(keys.distinct(), "key"), "suffix-kinds")
     again = kinds.where("times > 1").select("key", "mark")
     whole = entries.join(again, ["key", "mark"]).select("doc_id", "at", "n")
-    several = kinds.groupBy("key").agg(F.count("*").alias("marks")).where("marks > 1")
-    look = kinds.join(several, "key", "left_semi").select("one.*", F.pmod("key", F.lit(buckets)).cast("int").alias("bucket"))
-    hashes = docs.mapInArrow(_passage_hashes(Ranges(look)), "doc_id long, at int, bucket int, hashes binary")
-    partly = hashes.groupBy("bucket").applyInPandas(_repeated_runs, "doc_id long, at int, n int")
-    return Ranges(whole.unionByName(partly).withColumn("bucket", F.lit(0)))
+    several = saved(kinds.groupBy("key").agg(F.count("*").alias("marks")).where("marks > 1"), "suffix-surroundings")
+    bucket = F.when(F.col("marks") > TASK_SURROUNDINGS, CROWDED).otherwise(F.pmod("key", F.lit(buckets))).cast("int")
+    wanted = Ranges(kinds.join(several, "key").select("one.*", bucket.alias("bucket")))
+    hashes = docs.mapInArrow(_passage_hashes(wanted, measure, False), "doc_id long, at int, bucket int, hashes binary")
+    found = whole.unionByName(hashes.groupBy("bucket").applyInPandas(_repeated_runs, "doc_id long, at int, n int"))
+    if not several.where(F.col("marks") > TASK_SURROUNDINGS).isEmpty():
+        passages = saved(docs.mapInArrow(_passage_hashes(wanted, measure, True), "doc_id long, at int, hash long"), "passages")
+        again = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+        found = found.unionByName(passages.join(again, "hash").select("doc_id", "at", F.lit(1).alias("n")))
+    return Ranges(found.withColumn("bucket", F.lit(0)))
 
 
 def _ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -239,12 +286,12 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         return len(data), int(gone.sum()), spans, data[~gone].tobytes()
 
     docs = _ids_and_texts(docs)
-    run = _removed(repeated_ranges(docs), use, ["n_bytes", "n_removed", "n_spans", "kept"], [pa.int64()] * 3 + [pa.binary()], ["doc_id"])
+    run = _removed([(BYTES, repeated_ranges(docs))], use, ["n_bytes", "n_removed", "n_spans", "kept"], [pa.int64()] * 3 + [pa.binary()], ["doc_id"])
     return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages taken out of ``text``; a character cut in two goes whole.
+def cut_repeats(docs: DataFrame, measures: tuple[Measure, ...] = (BYTES,)) -> DataFrame:
+    """``docs`` with repeated passages of any of ``measures`` taken out of ``text``; a character cut in two goes whole.
 
     All columns stay.  A text without repeats is unchanged, a null text becomes empty.
     """
@@ -253,5 +300,6 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return (data[~gone].tobytes().decode("utf-8", "ignore"),)
 
     others = [c for c in docs.columns if c != "text"]
-    run = _removed(repeated_ranges(_ids_and_texts(docs)), use, ["text"], [pa.string()], others)
+    repeated = [(measure, repeated_ranges(_ids_and_texts(docs), measure)) for measure in measures]
+    run = _removed(repeated, use, ["text"], [pa.string()], others)
     return docs.mapInArrow(run, docs.select(*others, F.col("text").cast("string")).schema).select(docs.columns)
