@@ -13,7 +13,7 @@ from yearcast.llm.near_duplicates import shingle_groups
 from yearcast.llm.piece_encoding import encode_pieces
 from yearcast.llm.quality_rules import judge_quality
 from yearcast.llm.store import saved
-from yearcast.llm.suffix_levels import cut_repeats
+from yearcast.llm.suffix_levels import BYTES, WORDS, cut_repeats
 from yearcast.session import read_table
 
 
@@ -34,8 +34,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that occur more than once; those with nothing left go."""
-    return cut_repeats(docs).where("text != ''").withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the passages of over 50 words or 400 bytes that occur more than once; those with no word left go."""
+    left = cut_repeats(docs, (BYTES, WORDS)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,3 +13,13 @@ def test_a_document_stored_twice_stays_once(spark):
     assert sorted(r.doc_id for r in docs.collect()) == [1, 2, 3]
     left = corpus_pipeline.repeated_text(spark, docs, "")
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(i, text) for i, text, _ in rows]
+
+
+def test_repeats_of_over_fifty_words_go_and_shorter_ones_stay(spark):
+    cut, kept = " ".join(prose(50, 51).split(" ")), " ".join(prose(60, 50).split(" "))
+    assert len(cut) < 400
+    around = [[prose(10 * k + part, 40) + f" edge{k}{part}" for part in range(3)] for k in range(2)]
+    texts = [f"{a}\n{cut}\nnext{k} {b} {kept} then{k} {c}" for k, (a, b, c) in enumerate(around)]
+    docs = spark.createDataFrame([*((k, text, "en") for k, text in enumerate(texts)), (5, cut + "\n", "en")], SCHEMA)
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, docs, "").collect()}
+    assert left == {k: text.replace(cut, "") for k, text in enumerate(texts)}

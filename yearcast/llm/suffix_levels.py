@@ -60,6 +60,8 @@ class Measure:
 
 
 BYTES = Measure(LENGTH, 32)
+#: Repeats of over 50 words, whatever blanks are between them.
+WORDS = Measure(51, 8, words=True)
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
