@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.llm.contamination import find_benchmark_text
+from yearcast.llm.hard_negatives import hard_negatives
 from yearcast.llm.kneser_ney import score_texts, train_pair_model
 from yearcast.llm.near_duplicates import shingle_groups
+from yearcast.llm.personal_data import BASE_KINDS, find_personal_data, fit_field
+from yearcast.llm.phrases import collocations
 from yearcast.llm.piece_encoding import encode_pieces, with_decoded
 from yearcast.llm.quality_rules import judge_quality
 from yearcast.llm.suffix_levels import repeated_bytes
@@ -114,3 +117,24 @@ def piece_encoding(spark: SparkSession, root: str, model: str | None = None) ->
     """The piece ids of every document, and the length and checksum of the text they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return with_decoded(encode_pieces(read_table(spark, root, "documents"), model), model)
+
+
+def anchor_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, with one label in seven moved on to test the search on mixed labels."""
+    rows = read_table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of personal data in each document, a digest of the pattern matches, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = find_personal_data(docs, fit_field(docs))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def common_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stick together best."""
+    return collocations(read_table(spark, root, "documents"))
