@@ -6,6 +6,8 @@ expressions, so the tests can compare whole tables against them.
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 
 import numpy as np
@@ -108,3 +110,50 @@ def bank_line(value: str):
         return "invalid", "bad_balance"
     unq = [f.replace('"', "") for f in fields[1:4]]
     return "valid", (age, unq[0], unq[1], unq[2], balance)
+
+
+def keyed_hash(prefix: str, key: int) -> int:
+    return int(hashlib.md5(f"{prefix}{key}".encode()).hexdigest()[:8], 16)
+
+
+class Songs:
+    """Prepared rows of a song table as arrays: the split, labels, and the first ``width`` fields after the year."""
+
+    def __init__(self, lines, width: int = 3):
+        texts = {r["line_id"]: r["value"] for r in lines.select("line_id", "value").collect()}
+        valid = {i: split_fields(v) for i, v in texts.items() if song_line(v)[2] is None}
+        self.min_year = min(song_line(texts[i])[0] for i in valid)
+        rows = [(i, [float(low_trim(f)) for f in fields[: width + 1]]) for i, fields in valid.items() if len(fields) > width]
+        self.ids = np.array([i for i, _ in rows])
+        self.y = np.array([f[0] for _, f in rows]) - self.min_year
+        self.x = np.array([f[1:] for _, f in rows])
+        self.train = np.array([keyed_hash("split:1:", i) < 0.8 * 2**32 for i in self.ids])
+        self.fold = np.array([keyed_hash("fold:1:", i) % 10 for i in self.ids])
+
+
+def elastic_net(x: np.ndarray, y: np.ndarray, reg: float = 0.1, share: float = 0.1, steps: int = 5000) -> tuple[np.ndarray, float]:
+    """Weights and intercept by accelerated proximal gradient steps on standardised features."""
+    sd, sy = x.std(axis=0), y.std()
+    used = sd > 0
+    w = np.zeros(x.shape[1])
+    if used.any() and sy > 0:
+        z = (x[:, used] - x[:, used].mean(axis=0)) / sd[used]
+        gram, pull = z.T @ z / len(y), z.T @ (y - y.mean()) / len(y)
+        ridge, lasso = reg * (1 - share) / sy, reg * share
+        rate = 1 / (np.linalg.eigvalsh(gram).max() + ridge)
+        v = ahead = np.zeros(used.sum())
+        t = 1.0
+        for _ in range(steps):
+            step = ahead - rate * (gram @ ahead - pull + ridge * ahead)
+            new = np.sign(step) * np.maximum(np.abs(step) - rate * lasso, 0)
+            t, before = (1 + math.sqrt(1 + 4 * t * t)) / 2, t
+            ahead = new + (before - 1) / t * (new - v)
+            if np.abs(new - v).max() < 1e-14:
+                break
+            v = new
+        w[used] = new / sd[used]
+    return w, float(y.mean() - x.mean(axis=0) @ w)
+
+
+def rmse(x: np.ndarray, y: np.ndarray, model: tuple[np.ndarray, float]) -> float:
+    return float(np.sqrt(np.mean((y - x @ model[0] - model[1]) ** 2)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from yearcast.plans import features, incremental, ingest, profile, regression, tuning
+from yearcast.plans import drift, features, incremental, ingest, profile, recovery, regression, response, selection, tuning
 
 from .conftest import data_root
 
@@ -14,7 +14,8 @@ EMPTY_OK = [
     ingest.song_lines_quarantine, ingest.song_load_audit, ingest.song_tokens, ingest.fresh_lines_typed,
     ingest.bank_typed, ingest.bank_load_audit, ingest.bank_age_histogram, ingest.bank_balance_by_job,
     features.song_label_features, features.cv_fold_sizes, features.gradient_sum,
-    incremental.song_lines_incremental_load,
+    incremental.song_lines_incremental_load, recovery.song_lines_recovered, response.bank_response_cube,
+    drift.fresh_feature_drift, selection.feature_selection_cv, selection.model_comparison,
 ]
 
 

@@ -130,6 +130,23 @@ class LinearRegressionFit(Model, _RegressionParams, DefaultParamsReadable, Defau
         return dataset.withColumn(self.getPredictionCol(), pred)
 
 
+class PredictionRange(Model, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``low`` and ``high``, the prediction less and plus a fixed ``margin``; null without a margin."""
+
+    margin = Param(Params._dummy(), "margin", "half the width of the range", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, predictionCol="prediction", margin=None):
+        super().__init__()
+        self._setDefault(predictionCol="prediction")
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        margin = F.lit(self.getOrDefault(self.margin) if self.isDefined(self.margin) else None).cast("double")
+        prediction = F.col(self.getPredictionCol())
+        return dataset.withColumns({"low": prediction - margin, "high": prediction + margin})
+
+
 class ElasticNetRegression(Estimator, _RegressionParams, DefaultParamsReadable, DefaultParamsWritable):
     """Linear regression with intercept and an L1 + L2 penalty, solved exactly.
 

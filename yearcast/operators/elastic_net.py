@@ -48,7 +48,7 @@ def fit_elastic_net(
         c, cxy, var_y = m.gram()
     s_y = float(np.sqrt(max(var_y, 0.0)))
     w = np.zeros(d)
-    if s_y == 0.0:
+    if s_y == 0.0 or not d:
         b = m.y_mean if fit_intercept else 0.0
         return w, float(b)
     diag = np.array([max(c[j, j], 0.0) for j in range(d)])

@@ -71,6 +71,11 @@ class Moments:
         m2 = self.cov * self.n + other.cov * other.n + np.outer(delta, delta) * (self.n * other.n / n)
         return Moments(n, mean, m2 / n)
 
+    def of_features(self, positions: Sequence[int]) -> Moments:
+        """Statistics of the label and only the features at ``positions``."""
+        keep = [*positions, self.d]
+        return Moments(self.n, self.mean[keep], self.cov[np.ix_(keep, keep)])
+
     def shift_label(self, offset: float) -> Moments:
         """Statistics after replacing ``y`` by ``y - offset``."""
         mean = self.mean.copy()

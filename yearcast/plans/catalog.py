@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from yearcast.plans import features, incremental, ingest, profile, quality, regression, scoring, tuning
+from yearcast.plans import confidence, drift, features, incremental, ingest, profile, quality, recovery, refresh, regression
+from yearcast.plans import response, scoring, selection, tuning
 from yearcast.streaming import jobs as streaming
+from yearcast.streaming import monitor
 
 JOBS = {
     f.__name__: f
@@ -27,6 +29,10 @@ JOBS = {
         scoring.fresh_song_scoring, scoring.gd_fresh_scoring, scoring.fresh_song_test_rmse,
         incremental.song_lines_incremental_load, quality.song_repeated_texts, quality.bank_reason_summary,
         quality.fresh_request_lateness,
+        selection.feature_selection_cv, selection.model_comparison, selection.polynomial_holdout,
+        confidence.elastic_net_weight_intervals, confidence.fresh_song_year_ranges, refresh.model_refresh,
+        recovery.song_lines_recovered, response.bank_response_cube, drift.fresh_feature_drift,
+        monitor.scoring_monitor_stream,
         streaming.song_lines_stream_ingest, streaming.song_profile_stream, streaming.fresh_song_scoring_stream,
     ]
 }

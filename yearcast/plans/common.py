@@ -76,30 +76,32 @@ class SplitStatistics:
         return merge_all((self.fold(j) for j in range(self.n_folds) if j != k), self.d)
 
 
-def narrow_rows(lines: DataFrame, seed: int = 1, n_folds: int = 10, train_share: float = 0.8) -> DataFrame:
+def narrow_rows(
+    lines: DataFrame, seed: int = 1, n_folds: int = 10, train_share: float = 0.8, width: int = N_FEATURES
+) -> DataFrame:
     """Valid lines, each line_id once, reduced to what the regressions need.
 
     Columns: ``line_id``, ``year`` (INT), ``y`` (field 1 as DOUBLE, not
-    shifted), ``features`` (fields 2 to 4), ``is_train``, ``fold``.  ``y``
-    and ``features`` are null for valid lines with fewer than four fields,
-    which still count toward the smallest year.
+    shifted), ``features`` (the ``width`` fields after it), ``is_train``, ``fold``.
+    ``y`` and ``features`` are null for valid lines with fewer fields, which
+    still count toward the smallest year.
     """
     v = F.col("value")
-    feats = song_features(v, "double")
+    feats = song_features(v, "double", width)
     narrow = (
         valid_song_lines(lines.select("line_id", "value"))
         .select(
             "line_id",
             song_year(v).alias("year"),
-            F.when(F.size(feats) == N_FEATURES, T.first_field(v).try_cast("double")).alias("y"),
-            F.when(F.size(feats) == N_FEATURES, feats).alias("features"),
+            F.when(F.size(feats) == width, T.first_field(v).try_cast("double")).alias("y"),
+            F.when(F.size(feats) == width, feats).alias("features"),
         )
         .transform(drop_copies)
     )
     return keyed_split(narrow, "line_id", train_share, seed, n_folds)
 
 
-def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10) -> SplitStatistics:
+def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10, width: int = N_FEATURES) -> SplitStatistics:
     """Moments per fold and of the test side, and the smallest year, from a written narrow table.
 
     Labels are aggregated as the raw year and shifted by the minimum
@@ -110,7 +112,7 @@ def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10) -> Spli
         .when(F.col("is_train"), F.col("fold"))
         .otherwise(F.lit(TEST_GROUP))
     )
-    xs = feature_columns(F.col("features"), degree)
+    xs = feature_columns(F.col("features"), degree, width)
     moments, rows = collect_moments(
         narrow, xs, F.col("y"), by=group, extra=[F.min("year").alias("g_min_year")]
     )
@@ -125,12 +127,12 @@ def statistics_of(narrow: DataFrame, degree: int = 1, n_folds: int = 10) -> Spli
 
 
 def split_statistics(
-    lines: DataFrame, degree: int = 1, seed: int = 1, n_folds: int = 10, train_share: float = 0.8
+    lines: DataFrame, degree: int = 1, seed: int = 1, n_folds: int = 10, train_share: float = 0.8, width: int = N_FEATURES
 ) -> SplitStatistics:
     """Parse and de-duplicate raw lines into a written narrow table, and aggregate its moments."""
     path = new_work_dir(lines.sparkSession, "narrow")
-    narrow_rows(lines, seed, n_folds, train_share).write.parquet(path)
-    return statistics_of(lines.sparkSession.read.parquet(path), degree, n_folds)
+    narrow_rows(lines, seed, n_folds, train_share, width).write.parquet(path)
+    return statistics_of(lines.sparkSession.read.parquet(path), degree, n_folds, width)
 
 
 def write_narrow(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:

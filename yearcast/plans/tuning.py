@@ -234,7 +234,7 @@ def cv_fold_rmse(spark: SparkSession, root: str, state: str | None = None) -> Da
     """Validation RMSE of every candidate on every fold."""
     grid, scores, _, _ = run_grid(spark, root, 1, state)
     data = [(c["candidate_id"], k, s) for c in grid for k, s in sorted(scores[c["candidate_id"]])]
-    return spark.createDataFrame(data, FOLD_SCORE_SCHEMA)
+    return spark.createDataFrame(data, "candidate_id int, fold int, rmse double")
 
 
 def _best_model(spark: SparkSession, root: str, degree: int, state: str | None):

@@ -173,6 +173,20 @@ def song_profile_stream(spark: SparkSession, root: str, state: str | None = None
 # --- scoring -------------------------------------------------------------
 
 
+def deployed_model(spark: SparkSession, root: str, state: str) -> str:
+    """Path of the pipeline that this state folder scores with; fitted and recorded on first use."""
+    from yearcast.plans.scoring import fit_and_save
+
+    recorded = read_if_written(spark, f"{state}/model", "path string")
+    known = recorded.first() if recorded is not None else None
+    if known is not None:
+        return known["path"]
+    path, _ = fit_and_save(spark, root, f"{state}/fit-{uuid.uuid4().hex[:12]}", "elastic_net")
+    # Written last, so that only a whole pipeline is found after a stop.
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{state}/model")
+    return path
+
+
 def stream_scoring(
     spark: SparkSession,
     source: str,
@@ -213,15 +227,5 @@ def fresh_song_scoring_stream(spark: SparkSession, root: str, state: str | None
     Called again with the same ``state``, it goes on with the same model and
     scores only requests that came since.
     """
-    from yearcast.plans.scoring import fit_and_save
-
     state = state or new_work_dir(spark, "fresh_scoring_stream")
-    saved = read_if_written(spark, f"{state}/model", "path string")
-    known = saved.first() if saved is not None else None
-    if known is None:
-        path, _ = fit_and_save(spark, root, f"{state}/fit-{uuid.uuid4().hex[:12]}", "elastic_net")
-        # Written last, so that only a whole pipeline is found after a stop.
-        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{state}/model")
-    else:
-        path = known["path"]
-    return stream_scoring(spark, table_path(root, "fresh_song_lines"), path, state)
+    return stream_scoring(spark, table_path(root, "fresh_song_lines"), deployed_model(spark, root, state), state)
