@@ -5,8 +5,8 @@ Phrases that are common in a sample of the documents are proposed.  A pass over
 all documents then counts the proposed phrases and their negative border
 exactly: every phrase whose parts without the first and without the last word
 were both proposed.  When a border phrase turns out to be common, phrases that
-hold it were not counted yet, so another pass counts those, until no border
-phrase is common.  The result does not depend on the sample; a poor sample only
+hold it were not counted yet.  Another pass counts those, and all that may be
+common if they are, so that the border is closed.  The result does not depend on the sample; a poor sample only
 costs further passes.
 
 Phrases are counted by a 64-bit hash of language and words.  Which hashes were
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,10 +32,13 @@ from yearcast.llm.store import saved
 from yearcast.session import new_work_dir
 
 NO_LANGUAGE = "und"
-SAMPLE_SHARE = 8
+SAMPLE_SHARE = 16
 MAX_BITS = 30
 SEGMENT_BITS = 22
 
+#: Keys leave their three lowest bits free for the number of words.
+KEY = ~np.uint64(7)
+
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
 _GAP = _BREAK.copy()
@@ -57,24 +60,31 @@ class PieceWords:
     language: np.ndarray
     languages: list[str]
 
-    def keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word: the key of the ``size`` words from there on, and whether they lie in one piece."""
-        n = len(self.hashes)
-        at = np.arange(n)
-        whole = np.zeros(n, dtype=bool)
-        if n >= size:
-            whole[: n - size + 1] = self.piece[: n - size + 1] == self.piece[size - 1 :]
-        return span_hashes(self.hashes, at, np.minimum(at + size, n)), whole
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For sizes from 1: the key of the words from each word on, and whether they lie in one piece."""
+        key, whole = self.hashes, np.ones(len(self.hashes), dtype=bool)
+        yield 1, key, whole
+        for size in range(2, longest + 1):
+            key = np.append(joined_key(key[:-1], key[1:]), key[-1:])
+            last = len(key) - size + 1
+            whole = np.zeros(len(key), dtype=bool)
+            whole[: max(last, 0)] = self.piece[: max(last, 0)] == self.piece[size - 1 :]
+            yield size, key, whole
 
     def phrase(self, first: int, size: int) -> str:
         words = zip(self.starts[first : first + size].tolist(), self.ends[first : first + size].tolist())
         return b" ".join(self.data[a:b].tobytes() for a, b in words).decode()
 
 
+def joined_key(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The key of a phrase from those of its parts without the last and without the first word."""
+    return mix(head * np.uint64(BASE) + tail) & KEY
+
+
 def language_key(lang: str) -> int:
     """The key of the empty phrase of a language, which occurs once for each word."""
     name = np.frombuffer(lang.encode(), np.uint8)
-    return int(span_hashes(_BYTE_VALUES[name], np.array([0]), np.array([len(name)]))[0])
+    return int((span_hashes(_BYTE_VALUES[name], np.array([0]), np.array([len(name)])) & KEY)[0])
 
 
 def piece_words(batch: pa.RecordBatch) -> Iterator[PieceWords]:
@@ -95,7 +105,7 @@ def piece_words(batch: pa.RecordBatch) -> Iterator[PieceWords]:
         row = np.searchsorted(offsets, starts, side="right") - 1
         piece = np.concatenate([[0], np.cumsum(_BREAK[data])])[starts] + row
         language = of_row[first + row]
-        hashes = mix(span_hashes(_BYTE_VALUES[data], starts, ends) * np.uint64(BASE) + seeds[language])
+        hashes = mix(span_hashes(_BYTE_VALUES[data], starts, ends) * np.uint64(BASE) + seeds[language]) & KEY
         yield PieceWords(data, starts, ends, piece, hashes, language, names)
 
 
@@ -146,13 +156,15 @@ def write_key_table(keys: DataFrame, rows: int) -> str:
     return folder
 
 
-def _key_batch(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(counts, first) if len(first) else counts
-    return pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(sums.astype(np.int64))], ["key", "n"])
+def _summed(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of key arrays and the sums of their counts."""
+    values, counts = np.concatenate(values, axis=1), np.concatenate(counts)
+    order = np.lexsort(values) if len(values) > 1 else np.argsort(values[0])
+    values, counts = values[:, order], counts[order]
+    if not len(order):
+        return values, counts
+    first = np.flatnonzero(np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)]))
+    return values[:, first], np.add.reduceat(counts, first)
 
 
 def sample_counts(docs: DataFrame, longest: int) -> DataFrame:
@@ -160,116 +172,131 @@ def sample_counts(docs: DataFrame, longest: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            keys = [np.zeros(0, np.uint64)]
             for words in piece_words(batch):
-                for size in range(1, longest):
-                    key, whole = words.keys(size)
-                    found, n = np.unique(key[whole], return_counts=True)
-                    keys.append(found)
-                    counts.append(n)
-            yield _key_batch(keys, counts)
+                keys += [key[whole] for _, key, whole in words.phrases(longest - 1)]
+            found, n = np.unique(np.concatenate(keys), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return _summed(docs, run)
+    counted = docs.select("text", "lang").mapInArrow(run, "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def border_counts(docs: DataFrame, longest: int, before: list[str], now: list[str]) -> DataFrame:
-    """``key, n`` of all phrases whose two next shorter parts are marked ``now`` and were not both marked ``before``.
+    """``head, tail, n`` of all phrases that may be common given the phrases marked ``now``, unless counted ``before``.
 
-    The first pass, with nothing marked before, also counts every word and the words of each language.
+    A phrase may be common if both next shorter parts are marked, or may be
+    common and are counted in this pass.  The first pass, with nothing marked
+    before, counts only phrases with marked parts, every word (with its
+    language as head) and the words of each language.  ``tail`` holds the
+    number of words in its lowest bits.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old, new = _tables(before), _tables(now)
         for batch in batches:
-            keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            pairs, counts = [np.zeros((2, 0), np.uint64)], [np.zeros(0, np.int64)]
+            for words in piece_words(batch):
+                seeds = np.array([language_key(lang) for lang in words.languages], dtype=np.uint64)
+                open_, done = np.zeros((2, len(words.hashes)), dtype=bool)
+                shorter = words.hashes
+                found = []
+                for size, key, whole in words.phrases(longest):
+                    if size > 1:
+                        fit = whole[:-1] & open_[:-1] & open_[1:] & ~(done[:-1] & done[1:])
+                        at = np.flatnonzero(fit)
+                        found.append(np.stack([shorter[at], shorter[at + 1] | np.uint64(size)]))
+                    elif not before:
+                        found.append(np.stack([seeds[words.language], key | np.uint64(1)]))
+                        pairs.append(np.stack([seeds, seeds]))
+                        counts.append(np.bincount(words.language, minlength=len(seeds)))
+                    if size < longest:
+                        done = whole & _marked(key, old)
+                        open_ = whole & _marked(key, new)
+                        if before and size > 1:
+                            open_[:-1] |= fit
+                    shorter = key
+                if found:
+                    pair, n = _summed(found, [np.ones(f.shape[1], np.int64) for f in found])
+                    pairs.append(pair)
+                    counts.append(n)
+            (head, tail), n = _summed(pairs, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(head.view(np.int64)), pa.array(tail.view(np.int64)), pa.array(n)], ["head", "tail", "n"])
 
-            def add(found: np.ndarray) -> None:
-                found, n = np.unique(found, return_counts=True)
-                keys.append(found)
-                counts.append(n)
+    counted = docs.select("text", "lang").mapInArrow(run, "head long, tail long, n long")
+    return counted.groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
-            for words in piece_words(batch):
-                key, whole = words.keys(1)
-                if not before:
-                    add(key)
-                    keys.append(np.array([language_key(lang) for lang in words.languages], dtype=np.uint64))
-                    counts.append(np.bincount(words.language, minlength=len(words.languages)))
-                for size in range(2, longest + 1):
-                    marked = whole & _marked(key, new)
-                    done = whole & _marked(key, old)
-                    key, whole = words.keys(size)
-                    both = whole[:-1] & marked[:-1] & marked[1:] & ~(done[:-1] & done[1:])
-                    add(key[:-1][both])
-            yield _key_batch(keys, counts)
-
-    return _summed(docs, run)
-
-
-def _summed(docs: DataFrame, run) -> DataFrame:
-    counted = docs.select("text", "lang").mapInArrow(run, "key long, n long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+
+def _with_keys(found: DataFrame, longest: int, folders: list[str]) -> DataFrame:
+    """``key, size, head, tail, a``, and whether a phrase that can be part of others was ``missed`` by the tables."""
+    names = ["key", "size", "head", "tail", "a", "missed"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _tables(folders)
+        for batch in batches:
+            head, tail = (batch[c].to_numpy().view(np.uint64) for c in ("head", "tail"))
+            size, tail = tail & ~KEY, tail & KEY
+            key = np.where(size > 1, joined_key(head, tail), tail)
+            missed = (size > 0) & (size < longest) & ~_marked(key, tables)
+            columns = [*(c.view(np.int64) for c in (key, size, head, tail)), batch["n"], missed]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
+
+    return found.mapInArrow(run, "key long, size long, head long, tail long, a long, missed boolean")
 
 
 def _phrase_texts(docs: DataFrame, longest: int, table: str) -> DataFrame:
-    """``key, lang, phrase, size`` of the phrases marked in a table, once for each task that meets one."""
-    schema = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32())])
+    """``key, lang, phrase`` of the phrases marked in a table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, seen = _tables([table]), np.zeros(0, np.uint64)
+        tables = _tables([table])
         for batch in batches:
+            texts: dict[int, tuple[str, str]] = {}
             for words in piece_words(batch):
-                keys = [language_key(lang) for lang in words.languages]
-                langs, phrases, sizes = list(words.languages), [""] * len(keys), [0] * len(keys)
-                for size in range(1, longest + 1):
-                    key, whole = words.keys(size)
+                for size, key, whole in words.phrases(longest):
                     at = np.flatnonzero(whole & _marked(key, tables))
                     found, first = np.unique(key[at], return_index=True)
-                    fresh = ~np.isin(found, seen)
-                    seen = np.union1d(seen, found[fresh])
-                    first = at[first[fresh]]
-                    keys += found[fresh].tolist()
-                    langs += [words.languages[k] for k in words.language[first].tolist()]
-                    phrases += [words.phrase(i, size) for i in first.tolist()]
-                    sizes += [size] * len(first)
-                columns = [np.array(keys, dtype=np.uint64).view(np.int64), langs, phrases, sizes]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                    for k, i in zip(found.view(np.int64).tolist(), at[first].tolist()):
+                        if k not in texts:
+                            texts[k] = words.languages[words.language[i]], words.phrase(i, size)
+            columns = [list(texts), [lang for lang, _ in texts.values()], [phrase for _, phrase in texts.values()]]
+            kinds = [pa.int64(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["key", "lang", "phrase"])
 
-    texts = docs.select("text", "lang").mapInArrow(run, "key long, lang string, phrase string, size int")
-    return texts.distinct()
+    return docs.select("text", "lang").mapInArrow(run, "key long, lang string, phrase string").distinct()
 
 
-def common_phrases(docs: DataFrame, support: int, longest: int, sample_share: int = SAMPLE_SHARE) -> DataFrame:
-    """Every phrase of up to ``longest`` words that occurs ``support`` times or more in its language.
+def common_counts(docs: DataFrame, support: int, longest: int, sample_share: int) -> DataFrame:
+    """Exact counts ``a`` of all phrases of up to ``longest`` words with ``support`` occurrences or more.
 
-    Returns ``lang, phrase, size, a`` with the exact number of occurrences
-    ``a``; the empty phrase stands for all words of the language.
+    The second pass follows each common phrase that the sample missed to all
+    longer phrases that it may lead to, whatever their size, so it closes the border.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample_share)) == 0)
     enough = max(support // (2 * sample_share) + 1, 2)
     proposed = saved(sample_counts(sample, longest).where(F.col("n") >= enough), "phrases-proposed")
-    before: list[str] = []
-    now = [write_key_table(proposed, proposed.count())]
-    counted = None
-    while True:
-        found = saved(border_counts(docs, longest, before, now).where(F.col("n") >= support), "phrases-counted")
-        counted = found if counted is None else counted.unionByName(found)
-        missed = saved(_unmarked(found, now), "phrases-missed")
-        n_missed = missed.count()
-        if not n_missed:
-            break
-        before, now = now, [*now, write_key_table(missed, n_missed)]
-    texts = _phrase_texts(docs, longest, write_key_table(counted, counted.count()))
-    return saved(texts.join(counted, "key").select("lang", "phrase", "size", F.col("n").alias("a")), "phrases-common")
-
-
-def _unmarked(found: DataFrame, folders: list[str]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(folders)
-        for batch in batches:
-            yield batch.filter(pa.array(~_marked(batch["key"].to_numpy().view(np.uint64), tables)))
-
-    return found.select("key").mapInArrow(run, "key long")
+    first = [write_key_table(proposed, proposed.count())]
+    common = lambda *tables: border_counts(docs, longest, *tables).where(F.col("n") >= support)
+    counted = saved(_with_keys(common([], first), longest, first), "phrases-counted")
+    missed = counted.where("missed")
+    n_missed = missed.count()
+    if not n_missed:
+        return counted
+    tables = [*first, write_key_table(missed, n_missed)]
+    return counted.unionByName(saved(_with_keys(common(first, tables), longest, tables), "phrases-counted"))
+
+
+def _with_part_counts(counted: DataFrame, longest: int) -> DataFrame:
+    """Common phrases of two or more words with the counts ``heads`` and ``tails`` of their first and last 1, 2, ... words."""
+    shorter = counted.where("size = 1").select("key", F.col("head").alias("language"), F.array("a").alias("heads"), F.array("a").alias("tails"))
+    levels = []
+    for size in range(2, longest + 1):
+        first = shorter.select(F.col("key").alias("head"), "heads", "language")
+        last = shorter.select(F.col("key").alias("tail"), "tails")
+        level = counted.where(F.col("size") == size).join(first, "head").join(last, "tail")
+        level = saved(level.withColumns({c: F.concat(c, F.array("a")) for c in ("heads", "tails")}), "phrases-level")
+        levels.append(level)
+        shorter = level.select("key", "language", "heads", "tails")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def collocations(
@@ -288,31 +315,29 @@ def collocations(
     Null texts are empty, a null language is ``und``, and repeated rows count
     each time.  A table without common phrases gives an empty result.
     """
-    common = common_phrases(docs, support, longest, sample_share)
-    word_list = F.split("phrase", " ")
-    cuts = common.where("size > 1").select(
-        "lang", "phrase", "size", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), word_list.alias("words")
-    )
-    cuts = cuts.select(
-        "lang", "phrase", "size", "a", "k",
-        F.array_join(F.slice("words", 1, F.col("k")), " ").alias("first"),
-        F.array_join(F.slice("words", F.col("k") + 1, F.col("size") - F.col("k")), " ").alias("rest"),
+    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
+    counted = common_counts(docs, support, longest, sample_share)
+    common = _with_part_counts(counted, longest)
+    # Products may pass 64 bits, so the scores are computed as decimals.
+    cut = lambda k: F.struct(
+        F.expr(f"cast(2000000 * cast(a as decimal(19, 0)) div (cast(heads[{k - 1}] as decimal(19, 0)) + tails[size - {k + 1}]) as bigint)").alias("score"),
+        F.lit(k).alias("k"), F.col("heads")[k - 1].alias("l"), F.get("tails", F.col("size") - k - 1).alias("r"),
     )
-    left = common.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l"))
-    right = common.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r"))
-    score = F.expr("cast(2000000 * cast(a as decimal(19, 0)) div (cast(l as decimal(19, 0)) + r) as bigint)")
-    scored = cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).withColumn("score", score)
-    best = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    cuts = F.array_compact(F.array(*[F.when(F.col("size") > k, cut(k)) for k in range(1, longest)]))
     # Of the longer phrases around a phrase, one with a single word more is the most common.
-    grown = cuts.where("size > 2")
-    around = grown.where("k = 1").select("lang", F.col("rest").alias("phrase"), F.col("a").alias("longer"))
-    around = around.unionByName(grown.where("k = size - 1").select("lang", F.col("first").alias("phrase"), F.col("a").alias("longer")))
-    around = around.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    grown = common.where("size > 2")
+    around = grown.select(F.col("head").alias("key"), "a").unionByName(grown.select(F.col("tail").alias("key"), "a"))
+    around = around.groupBy("key").agg(F.max("a").alias("longer"))
     apart = F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))
-    kept = best.join(around, ["lang", "phrase"], "left").where(apart).select("lang", "phrase", "a", "cut.*")
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    kept = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
-    for by in (["lang", "part"], ["lang"]):
-        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
-    words = common.where("size = 0").select("lang", F.col("a").alias("n"))
-    return kept.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    kept = common.join(around, "key", "left").where(apart).select("key", "language", "a", F.array_min(cuts).alias("cut"))
+    kept = kept.select("key", "language", "a", "cut.*", F.pmod(F.xxhash64("key"), F.lit(64)).alias("part"))
+    for by in (["language", "part"], ["language"]):
+        best = Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"))
+        kept = kept.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top)
+    kept = saved(kept.drop("rank", "part"), "phrases-kept")
+    texts = _phrase_texts(docs, longest, write_key_table(kept, kept.count()))
+    words = counted.where("size = 0").select(F.col("key").alias("language"), F.col("a").alias("n"))
+    named = kept.join(texts, "key").join(words, "language")
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    named = named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
