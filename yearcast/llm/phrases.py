@@ -33,6 +33,7 @@ from yearcast.session import new_work_dir
 
 NO_LANGUAGE = "und"
 SAMPLE_SHARE = 16
+HELD_ROWS = 1_000_000
 MAX_BITS = 30
 SEGMENT_BITS = 22
 
@@ -172,11 +173,10 @@ def sample_counts(docs: DataFrame, longest: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.zeros(0, np.uint64)]
             for words in piece_words(batch):
-                keys += [key[whole] for _, key, whole in words.phrases(longest - 1)]
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+                keys = [key[whole] for _, key, whole in words.phrases(longest - 1)]
+                found, n = np.unique(np.concatenate(keys), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counted = docs.select("text", "lang").mapInArrow(run, "key long, n long")
     return counted.groupBy("key").agg(F.sum("n").alias("n"))
@@ -194,8 +194,15 @@ def border_counts(docs: DataFrame, longest: int, before: list[str], now: list[st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old, new = _tables(before), _tables(now)
+        pairs, counts = [np.zeros((2, 0), np.uint64)], [np.zeros(0, np.int64)]
+
+        def held() -> pa.RecordBatch:
+            """The counts so far, which are then forgotten."""
+            (head, tail), n = _summed(pairs, counts)
+            del pairs[1:], counts[1:]
+            return pa.RecordBatch.from_arrays([pa.array(head.view(np.int64)), pa.array(tail.view(np.int64)), pa.array(n)], ["head", "tail", "n"])
+
         for batch in batches:
-            pairs, counts = [np.zeros((2, 0), np.uint64)], [np.zeros(0, np.int64)]
             for words in piece_words(batch):
                 seeds = np.array([language_key(lang) for lang in words.languages], dtype=np.uint64)
                 open_, done = np.zeros((2, len(words.hashes)), dtype=bool)
@@ -220,8 +227,9 @@ def border_counts(docs: DataFrame, longest: int, before: list[str], now: list[st
                     pair, n = _summed(found, [np.ones(f.shape[1], np.int64) for f in found])
                     pairs.append(pair)
                     counts.append(n)
-            (head, tail), n = _summed(pairs, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(head.view(np.int64)), pa.array(tail.view(np.int64)), pa.array(n)], ["head", "tail", "n"])
+                if sum(map(len, counts)) >= HELD_ROWS:
+                    yield held()
+        yield held()
 
     counted = docs.select("text", "lang").mapInArrow(run, "head long, tail long, n long")
     return counted.groupBy("head", "tail").agg(F.sum("n").alias("n"))
