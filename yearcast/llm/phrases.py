@@ -33,7 +33,7 @@ from yearcast.session import new_work_dir
 
 NO_LANGUAGE = "und"
 SAMPLE_SHARE = 16
-HELD_ROWS = 1_000_000
+HELD_ROWS = 200_000
 MAX_BITS = 30
 SEGMENT_BITS = 22
 
