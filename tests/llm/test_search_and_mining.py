@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import random
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import SCHEMA, TO_LOWER, rows, with_clashing_columns
 from yearcast.llm import hard_negatives as H
 from yearcast.llm import personal_data as P
+from yearcast.llm import queries
 from yearcast.llm.phrases import collocations
 
 VECTORS = "vec_id long, label int, embedding array<float>"
@@ -189,3 +191,15 @@ def test_personal_data_of_odd_rows(spark):
     assert sorted((repr(r.doc_id), repr([tuple(s) for s in r.base])) for r in found) == sorted((repr(i), repr(plain(text))) for i, text, _ in made)
     none = docs.limit(0)
     assert P.find_personal_data(none, P.fit_field(none)).isEmpty()
+
+
+def test_personal_data_query_counts_and_digests_the_pattern_matches(spark, sf0001):
+    found = queries.personal_data_spans(spark, sf0001).collect()
+    texts = dict(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect())
+    assert len(found) == len(texts)
+    for r in found:
+        spans = plain_spans(texts[r.doc_id] or "")
+        named = [f"{kind}:{a}:{b}" for kind, a, b in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        assert r.base_sha256 == hashlib.sha256(",".join(named).encode()).hexdigest()
+        assert set(named) <= set(r.spans.split(",")) | {""}

@@ -217,17 +217,18 @@ def _repeated_runs(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _removed(
-    repeated: list[tuple[Measure, Ranges]], use: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], kinds: list[pa.DataType], others: list[str]
+    repeated: list[tuple[Measure, Ranges]], use: Callable[..., tuple], names: list[str], kinds: list[pa.DataType], others: list[str]
 ):
-    """``use`` of each document's bytes and of the mask of those inside repeated passages, beside the columns ``others``."""
+    """``use`` of each document's bytes and of each measure's mask of those inside repeated passages, beside the columns ``others``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [(measure, ranges.reader()) for measure, ranges in repeated]
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             for first, data, offsets in text_bytes(batch["text"]):
-                edges = np.zeros(len(data) + 1, dtype=np.int32)
+                masks = []
                 for measure, of in readers:
+                    edges = np.zeros(len(data) + 1, dtype=np.int32)
                     places = [of(i) for i in ids[first : first + len(offsets) - 1]]
                     sizes = [len(p) for p in places]
                     if sum(sizes):
@@ -236,8 +237,8 @@ def _removed(
                         at += np.repeat(bounds[:-1], sizes)
                         np.add.at(edges, starts[at], 1)
                         np.add.at(edges, ends[at + n + measure.length - 2], -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                found = [use(data[a:b], gone[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+                    masks.append(np.cumsum(edges)[:-1] > 0)
+                found = [use(data[a:b], *(gone[a:b] for gone in masks)) for a, b in zip(offsets[:-1], offsets[1:])]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), kinds)]
                 rows = batch.slice(first, len(found))
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), *columns], [*others, *names])
@@ -275,21 +276,24 @@ def _ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document.
+    """``doc_id, n_bytes, n_removed, n_spans, kept, n_repeated`` for every document.
 
     ``kept`` are the UTF-8 bytes outside all passages of ``LENGTH`` bytes that
-    begin more than once in the collection; every copy of those goes.  A null
-    text counts as empty.  ``doc_id`` must not repeat with different texts;
+    begin more than once in the collection; every copy of those goes.
+    ``n_repeated`` counts the bytes inside repeats of over 50 words, which may
+    be shorter than that and stay in ``kept``.  A null text counts as empty.  ``doc_id`` must not repeat with different texts;
     documents without one are compared but not cut.
     """
 
-    def use(data: np.ndarray, gone: np.ndarray) -> tuple:
+    def use(data: np.ndarray, gone: np.ndarray, worded: np.ndarray) -> tuple:
         spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0])
-        return len(data), int(gone.sum()), spans, data[~gone].tobytes()
+        return len(data), int(gone.sum()), spans, data[~gone].tobytes(), int(worded.sum())
 
     docs = _ids_and_texts(docs)
-    run = _removed([(BYTES, repeated_ranges(docs))], use, ["n_bytes", "n_removed", "n_spans", "kept"], [pa.int64()] * 3 + [pa.binary()], ["doc_id"])
-    return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    repeated = [(measure, repeated_ranges(docs, measure)) for measure in (BYTES, WORDS)]
+    names, kinds = ["n_bytes", "n_removed", "n_spans", "kept", "n_repeated"], [pa.int64()] * 3 + [pa.binary(), pa.int64()]
+    run = _removed(repeated, use, names, kinds, ["doc_id"])
+    return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, n_repeated long")
 
 
 def cut_repeats(docs: DataFrame, measures: tuple[Measure, ...] = (BYTES,)) -> DataFrame:
@@ -298,8 +302,8 @@ def cut_repeats(docs: DataFrame, measures: tuple[Measure, ...] = (BYTES,)) -> Da
     All columns stay.  A text without repeats is unchanged, a null text becomes empty.
     """
 
-    def use(data: np.ndarray, gone: np.ndarray) -> tuple:
-        return (data[~gone].tobytes().decode("utf-8", "ignore"),)
+    def use(data: np.ndarray, *gone: np.ndarray) -> tuple:
+        return (data[~np.any(gone, axis=0)].tobytes().decode("utf-8", "ignore"),)
 
     others = [c for c in docs.columns if c != "text"]
     repeated = [(measure, repeated_ranges(_ids_and_texts(docs), measure)) for measure in measures]
