@@ -110,3 +110,14 @@ def test_rules_decide_first_and_distrust_spreads_to_hosts_that_link_to_bad_ones(
     assert {i: r.verdict for i, r in found.items()} == {1: "allow", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
     assert (found[1].host, found[1].path, found[1].rule) == ("good.org", "/a", "org/")
     assert (found[7].rule, found[4].rule, found[5].host) == ("bad.com/de/ok/", None, "")
+
+
+def test_codes_tell_two_hundred_thousand_ids_apart():
+    draw = np.random.default_rng(3)
+    ids = np.concatenate([np.arange(200_000), draw.zipf(1.3, 50_000) % 1000])
+    code = Code(code_lengths(np.bincount(ids)))
+    bounds = np.array([0, 130, len(ids)])
+    data, begins, checkpoints, marks = code.encode(ids, bounds)
+    starts = checkpoints + 8 * np.repeat(begins[:-1], np.diff(marks))
+    sizes = [min(STEP, b - k) for a, b in zip(bounds[:-1], bounds[1:]) for k in range(a, b, STEP)]
+    assert (code.decode(data, starts, np.array(sizes)) == ids).all()

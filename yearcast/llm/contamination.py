@@ -1,9 +1,10 @@
 """Find benchmark text inside documents, in DataFrame expressions only.
 
 Every run of ten words of a benchmark item is a window; an item with fewer
-words is one window.  The first words of all windows form a hash set that is
-sent to the tasks inside the plan.  Documents are scanned with it, and only
-the few places that pass are compared word by word with the windows.
+words is one window.  The hashes of all windows' first words are marked in a bit
+table that is sent to the tasks inside the plan; it has a largest size, whatever
+the benchmark's.  Documents are scanned with it, and only the few places that
+pass are compared word by word with the windows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from yearcast.llm.store import saved
 
 WINDOW_WORDS = 10
 ANCHOR_WORDS = 3
-#: More windows than this are neither sent as a set nor broadcast, but joined.
-MAX_SENT = 100_000
+#: Size of the largest table of marked hashes as a power of two, in bits.
+MAX_BITS = 24
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,17 +41,32 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     return grams.select("item_id", "length", F.array_join("gram", " ").alias("gram"), F.xxhash64(first).alias("anchor")).distinct()
 
 
-def _starts(anchors: dict[int, list[int]], lengths: list[int]) -> Column:
+def _marked_anchors(windows: DataFrame) -> tuple[Column, int]:
+    """A bit table of the windows' anchors as a constant array of 64-bit numbers, and its size in bits."""
+    anchors = windows.select("anchor").distinct()
+    bits = 1 << min(max((64 * anchors.count()).bit_length(), 12), MAX_BITS)
+    place = F.pmod("anchor", F.lit(bits))
+    marked = anchors.select(F.floor(place / 64).cast("int").alias("at"), (place % 64).cast("int").alias("bit"))
+    marked = marked.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    table = [0] * (bits // 64)
+    for row in marked.collect():  # at most one row for each number of the table
+        table[row["at"]] = row["bits"]
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>"), bits
+
+
+def _starts(table: Column, bits: int, lengths: list[int]) -> Column:
     """Places ``(at, length)`` in the array ``low`` where a window may begin."""
-    found = []
-    for length in lengths:
-        n = min(length, ANCHOR_WORDS)
-        known = f" and xxhash64(slice(low, i, {n})) in ({','.join(map(str, anchors[n]))})" if anchors else ""
-        found.append(
-            f"transform(filter(sequence(1, greatest(size(low), 1)), i -> i + {length} - 1 <= size(low){known}),"
-            f" i -> struct(i as at, {length} as length))"
-        )
-    return F.expr(f"concat({', '.join(found)})")
+
+    def of(length: int) -> Column:
+        def may_begin(at: Column) -> Column:
+            place = F.pmod(F.xxhash64(F.slice("low", at, min(length, ANCHOR_WORDS))), F.lit(bits))
+            marked = F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
+            return (at + length - 1 <= F.size("low")) & marked
+
+        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size("low"), F.lit(1))), may_begin)
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(length).alias("length")))
+
+    return F.concat(*map(of, lengths))
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -59,7 +75,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     ``n_hit`` counts the document's words inside any occurrence of a benchmark
     window, ``items`` lists the ids of the items with such windows.  Null texts
     have no words, wordless items no windows.  Rows that share a ``doc_id``
-    are reported together; columns other than the ids and texts are ignored.
+    are reported together, with the longest text's ``n_words``; columns other than the ids and texts are ignored.
     """
     windows = saved(benchmark_windows(benchmark, size), "benchmark-windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
@@ -67,16 +83,11 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     split = docs.select("doc_id", "text", low.alias("low"))
     if not lengths:
         return split.groupBy("doc_id").agg(
-            F.sum(F.size("low")).cast("long").alias("n_words"),
+            F.max(F.size("low")).cast("long").alias("n_words"),
             F.lit(0).cast("long").alias("n_hit"),
             F.array().cast(windows.select(F.array("item_id")).schema[0].dataType).alias("items"),
         )
-    bounded = windows.count() <= MAX_SENT
-    anchors: dict[int, list[int]] = {}
-    if bounded:
-        for row in windows.select(F.least("length", F.lit(ANCHOR_WORDS)).alias("n"), "anchor").distinct().collect():
-            anchors.setdefault(row["n"], []).append(row["anchor"])
-    places = split.select("doc_id", "text", F.size("low").alias("n_words"), _starts(anchors, lengths).alias("places"))
+    places = split.select("doc_id", "text", F.size("low").alias("n_words"), _starts(*_marked_anchors(windows), lengths).alias("places"))
     gram = lambda words: F.transform(
         "places",
         lambda p: F.struct(p["at"].alias("at"), p["length"].alias("length"), F.array_join(F.slice(words, p["at"], p["length"]), " ").alias("gram")),
@@ -86,7 +97,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
         "doc_id", "n_words", "place.*"
     )
     known = windows.groupBy("length", "gram").agg(F.collect_set("item_id").alias("items"))
-    hits = checked.join(F.broadcast(known) if bounded else known, ["length", "gram"], "left")
+    hits = checked.join(known, ["length", "gram"], "left")
     place = F.when(F.col("items").isNotNull(), F.struct("at", "length"))
     found = hits.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
