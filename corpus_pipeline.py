@@ -1,4 +1,11 @@
-"""Cleans a document table for training a language model, and encodes what is left."""
+"""Cleans a document table for training a language model, and encodes what is left.
+
+Every stage takes and returns the columns of its documents, whatever else they
+hold; only the last returns piece ids.  Rows without a ``doc_id`` are dropped by
+the first stage, as are null, empty and very short texts.  A row that is
+stored more than once stays once from the second stage on.  An empty table
+gives an empty result.
+"""
 
 from __future__ import annotations
 
