@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import SCHEMA, TO_LOWER, prose, rows, with_clashing_columns, words
-from yearcast.llm import graph, near_duplicates, suffix_levels
+from yearcast.llm import graph, near_duplicates, suffix_levels, toxicity
 from yearcast.llm.contamination import find_benchmark_text
+from yearcast.llm.hashing import hashed_texts
 from yearcast.llm.kneser_ney import discounts, score_texts, train_pair_model
 from yearcast.llm.quality_rules import judge_quality
 from yearcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -194,6 +196,17 @@ def test_toxicity_scores_do_not_depend_on_partitions(spark):
     assert scores[0] == scores[1]
 
 
+def test_toxicity_model_counts_all_labelled_texts_of_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_DOCS", 3000)
+    table = spark.range(13_000).selectExpr("id as doc_id", "concat('common ', if(id % 4 = 0, 'awful', 'nice')) as text", "'en' as lang")
+    model = fit_toxicity(table, table.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"))
+    rows = toxicity.word_rows(next(hashed_texts(pa.array(["common awful nice"]))).words)
+    common, awful, nice = model.having[rows]
+    assert common == awful + nice and 0.78 * 13_000 < common < 0.82 * 13_000
+    assert model.toxic[rows].tolist() == [awful, awful, 0]
+    assert all((r.score >= 0.3) == r.toxic == (r.doc_id % 4 == 0) for r in score_toxicity(table.limit(40), model).collect())
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

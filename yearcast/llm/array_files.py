@@ -7,6 +7,15 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from yearcast.session import new_work_dir
+
+
+def new_array_folder(spark: SparkSession, label: str) -> str:
+    """The URI of a fresh folder for arrays under the shared folder."""
+    folder = new_work_dir(spark, label)
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
 
 def write_array(folder: str, name: str, values: np.ndarray) -> None:

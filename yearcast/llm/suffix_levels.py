@@ -27,10 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearcast.llm.array_files import read_array, write_array
+from yearcast.llm.array_files import new_array_folder, read_array, write_array
 from yearcast.llm.hashing import _BYTE_VALUES, span_hashes, text_bytes, word_spans
 from yearcast.llm.store import saved
-from yearcast.session import new_work_dir
 
 LENGTH = 400
 BATCHES = 4
@@ -133,8 +132,7 @@ class Ranges:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        folder = new_work_dir(spark, "ranges")
-        self.folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+        self.folder = new_array_folder(spark, "ranges")
         self.files = max(12, int(spark.conf.get("spark.sql.shuffle.partitions")))
         target = self.folder
 
