@@ -62,6 +62,7 @@ def test_components_reach_the_smallest_id_along_links(spark, monkeypatch, task_l
 @pytest.mark.parametrize("surroundings", [2000, 1])
 def test_repeated_passages_are_those_of_a_plain_count(spark, docs, monkeypatch, surroundings):
     monkeypatch.setattr(suffix_levels, "TASK_SURROUNDINGS", surroundings)
+    monkeypatch.setattr(suffix_levels, "TASK_PASSAGES", 500)
     texts = {i: (text or "").encode() for i, text, _ in rows()}
     size = suffix_levels.LENGTH
     seen = Counter(t[k : k + size] for t in texts.values() for k in range(len(t) - size + 1))
@@ -76,6 +77,14 @@ def test_repeated_passages_are_those_of_a_plain_count(spark, docs, monkeypatch,
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (len(t), gone.sum(), spans, kept)
 
 
+def test_passages_of_a_crowded_suffix_travel_in_few_rows(spark):
+    texts = [(i, prose(i, 20) + "z" * 9 + prose(-1, 150) + prose(i + 50, 20)) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    places = spark.createDataFrame([(i, 0, 300, suffix_levels.CROWDED) for i, _ in texts], "doc_id long, at int, n int, bucket int")
+    packed = suffix_levels._crowded_hashes(suffix_levels.Ranges(places), suffix_levels.BYTES, 3)
+    assert 1 <= docs.mapInArrow(packed, "part int, hashes binary").count() <= 3
+
+
 def test_bytes_in_repeats_of_over_fifty_words_are_counted(spark, docs):
     spans = {i: [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())] for i, text, _ in rows()}
     texts = {i: (text or "").encode() for i, text, _ in rows()}

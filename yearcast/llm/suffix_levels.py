@@ -10,7 +10,8 @@ index; then the batch becomes a level, and levels of equal size merge, so that
 each suffix is rewritten a logarithmic number of times.  Suffixes found more
 than once are looked at closely: their surroundings are compared unit by unit,
 by the hashes of all passages in them.  Those of one suffix meet in one task,
-unless it has very many; then each passage hash is dealt out by itself.
+unless it has very many; then the different passage hashes of each run of texts
+are dealt out by hash, and those met again come back as sorted arrays.
 
 What a document needs from other documents lies in sorted arrays that workers
 map into memory, so texts are read three times but never shuffled.
@@ -36,6 +37,8 @@ BATCHES = 4
 #: Different surroundings of one suffix that are compared in one task, at most.
 TASK_SURROUNDINGS = 2000
 CROWDED = -1
+#: Passages of crowded suffixes that are compared in one task, about.
+TASK_PASSAGES = 1_000_000
 ENTRY = "doc_id long, at int, n int, key long, mark long"
 _PLACE = np.uint64(0xFFFFFFFF)
 
@@ -163,55 +166,107 @@ class Ranges:
         return of
 
 
-def _passage_hashes(wanted: Ranges, measure: Measure, crowded: bool):
-    """The hashes of all passages in the wanted ranges: a row for each range, or for each passage if ``crowded``."""
+def _wanted_passages(wanted: Ranges, measure: Measure, crowded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For runs of texts the wanted ranges, as document, place, length and bucket, and the hashes of all passages in them."""
+    of = wanted.reader()
+    for batch in batches:
+        ids = batch["doc_id"].to_pylist()
+        for first, data, offsets in text_bytes(batch["text"]):
+            ranges = [of(i) for i in ids[first : first + len(offsets) - 1]]
+            ranges = [r[(r[:, 2] == CROWDED) == crowded] for r in ranges]
+            sizes = [len(r) for r in ranges]
+            if not sum(sizes):
+                continue
+            values, offsets, *_ = measure.units(data, offsets)
+            at, n, bucket = np.concatenate(ranges).T.astype(np.int64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            ends = np.cumsum(n)
+            places = np.arange(ends[-1]) + np.repeat(offsets[row] + at - (ends - n), n)
+            docs = batch["doc_id"].slice(first, len(sizes)).take(pa.array(row))
+            yield docs, at, n, bucket, span_hashes(values, places, places + measure.length)
+
+
+def _passage_hashes(wanted: Ranges, measure: Measure):
+    """A row for each wanted range, with the hashes of its passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = wanted.reader()
-        for batch in batches:
-            ids = batch["doc_id"].to_pylist()
-            for first, data, offsets in text_bytes(batch["text"]):
-                ranges = [of(i) for i in ids[first : first + len(offsets) - 1]]
-                ranges = [r[(r[:, 2] == CROWDED) == crowded] for r in ranges]
-                sizes = [len(r) for r in ranges]
-                if not sum(sizes):
-                    continue
-                values, offsets, *_ = measure.units(data, offsets)
-                at, n, bucket = np.concatenate(ranges).T.astype(np.int64)
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                ends = np.cumsum(n)
-                places = np.arange(ends[-1]) + np.repeat(offsets[row] + at - (ends - n), n)
-                hashes = span_hashes(values, places, places + measure.length)
-                docs = batch["doc_id"].slice(first, len(sizes))
-                if crowded:
-                    row = np.repeat(row, n)
-                    columns = [docs.take(pa.array(row)), pa.array((places - offsets[row]).astype(np.int32)), pa.array(hashes.view(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "hash"])
-                    continue
-                raw = hashes.tobytes()
-                packed = [raw[8 * a : 8 * b] for a, b in zip((ends - n).tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [docs.take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(packed, pa.binary())],
-                    ["doc_id", "at", "bucket", "hashes"],
-                )
+        for docs, at, n, bucket, hashes in _wanted_passages(wanted, measure, False, batches):
+            raw, ends = hashes.tobytes(), np.cumsum(n)
+            packed = [raw[8 * a : 8 * b] for a, b in zip((ends - n).tolist(), ends.tolist())]
+            columns = [docs, pa.array(at.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "bucket", "hashes"])
+
+    return run
+
+
+def _crowded_hashes(wanted: Ranges, measure: Measure, parts: int):
+    """The different passage hashes of each run of texts, by part; those met twice in the run are in it twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, hashes in _wanted_passages(wanted, measure, True, batches):
+            hashes, times = np.unique(hashes, return_counts=True)
+            hashes = np.repeat(hashes, np.minimum(times, 2))
+            part = hashes % np.uint64(parts)
+            some = np.unique(part)
+            packed = [hashes[part == k].tobytes() for k in some]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(packed, pa.binary())], ["part", "hashes"])
+
+    return run
+
+
+def _crowded_runs(wanted: Ranges, measure: Measure, folder: str, parts: int):
+    """Runs of passages whose hash is in the stored arrays of those that occur again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored: dict[int, np.ndarray] = {}
+        for docs, at, n, _, hashes in _wanted_passages(wanted, measure, True, batches):
+            again = np.zeros(len(hashes), dtype=bool)
+            part = hashes % np.uint64(parts)
+            for k in np.unique(part).tolist():
+                if k not in stored:
+                    stored[k] = read_array(folder, f"again-{k}", np.uint64)
+                own = part == k
+                if len(stored[k]):
+                    found = np.minimum(np.searchsorted(stored[k], hashes[own]), len(stored[k]) - 1)
+                    again[own] = stored[k][found] == hashes[own]
+            row, begin, length = _runs(again, n)
+            places = at[row] + begin - (np.cumsum(n) - n)[row]
+            columns = [docs.take(pa.array(row)), pa.array(places.astype(np.int32)), pa.array(length.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "n"])
 
     return run
 
 
+def _runs(again: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, begin and length of each run of true values; rows have ``sizes`` values and end a run."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    begin = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (again[1:] != again[:-1])]))
+    length = np.diff([*begin, len(again)])
+    begin, length = begin[again[begin]], length[again[begin]]
+    return row[begin], begin, length
+
+
+def _repeated_crowded(docs: DataFrame, wanted: Ranges, measure: Measure, passages: int) -> DataFrame:
+    """Repeated passages around suffixes with very many surroundings, of which there are ``passages``."""
+    folder, parts = new_array_folder(docs.sparkSession, "passages"), passages // TASK_PASSAGES + 1
+
+    def store(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes, times = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint64), return_counts=True)
+        write_array(folder, f"again-{rows['part'].iloc[0]}", hashes[times > 1])
+        return rows[["part"]].head(1)
+
+    hashes = docs.mapInArrow(_crowded_hashes(wanted, measure, parts), "part int, hashes binary")
+    hashes.groupBy("part").applyInPandas(store, "part int").collect()
+    return docs.mapInArrow(_crowded_runs(wanted, measure, folder, parts), "doc_id long, at int, n int")
+
+
 def _repeated_runs(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of passages whose hash occurs at least twice among ``rows``."""
     sizes = rows["hashes"].str.len().to_numpy() // 8
     _, which, times = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint64), return_inverse=True, return_counts=True)
-    again = times[which] > 1
-    starts = np.cumsum(sizes) - sizes
-    row = np.repeat(np.arange(len(rows)), sizes)
-    fresh = np.concatenate([[True], (row[1:] != row[:-1]) | (again[1:] != again[:-1])])
-    at = np.flatnonzero(fresh)
-    n = np.diff([*at, len(again)])
-    at, n = at[again[at]], n[again[at]]
-    return pd.DataFrame(
-        {"doc_id": rows["doc_id"].to_numpy()[row[at]], "at": (rows["at"].to_numpy()[row[at]] + at - starts[row[at]]).astype(np.int32), "n": n.astype(np.int32)}
-    )
+    row, begin, n = _runs(times[which] > 1, sizes)
+    at = rows["at"].to_numpy()[row] + begin - (np.cumsum(sizes) - sizes)[row]
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "at": at.astype(np.int32), "n": n.astype(np.int32)})
 
 
 def _removed(
@@ -259,13 +314,13 @@ def repeated_ranges(docs: DataFrame, measure: Measure = BYTES, batches: int = BA
     whole = entries.join(again, ["key", "mark"]).select("doc_id", "at", "n")
     several = saved(kinds.groupBy("key").agg(F.count("*").alias("marks")).where("marks > 1"), "suffix-surroundings")
     bucket = F.when(F.col("marks") > TASK_SURROUNDINGS, CROWDED).otherwise(F.pmod("key", F.lit(buckets))).cast("int")
-    wanted = Ranges(kinds.join(several, "key").select("one.*", bucket.alias("bucket")))
-    hashes = docs.mapInArrow(_passage_hashes(wanted, measure, False), "doc_id long, at int, bucket int, hashes binary")
+    close = saved(kinds.join(several, "key").select("one.*", bucket.alias("bucket")), "suffix-places")
+    wanted = Ranges(close)
+    hashes = docs.mapInArrow(_passage_hashes(wanted, measure), "doc_id long, at int, bucket int, hashes binary")
     found = whole.unionByName(hashes.groupBy("bucket").applyInPandas(_repeated_runs, "doc_id long, at int, n int"))
-    if not several.where(F.col("marks") > TASK_SURROUNDINGS).isEmpty():
-        passages = saved(docs.mapInArrow(_passage_hashes(wanted, measure, True), "doc_id long, at int, hash long"), "passages")
-        again = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
-        found = found.unionByName(passages.join(again, "hash").select("doc_id", "at", F.lit(1).alias("n")))
+    passages = close.where(F.col("bucket") == CROWDED).agg(F.sum("n")).first()[0]
+    if passages:
+        found = found.unionByName(_repeated_crowded(docs, wanted, measure, passages))
     return Ranges(found.withColumn("bucket", F.lit(0)))
 
 
