@@ -13,10 +13,11 @@ from tests.llm.samples import SCHEMA, rows, with_clashing_columns
 from yearcast.llm.chat_log import format_chats, read_chat, render_chat, unescape
 from yearcast.llm.huffman import STEP, Code, code_lengths
 from yearcast.llm.piece_encoding import decode_pieces, encode_pieces
-from yearcast.llm.token_store import read_token_store, write_token_store
+from yearcast.llm.token_store import _byte_level_cache, read_token_store, write_token_store
 from yearcast.llm.url_trust import Rule, judge_urls
 
 ODD_TEXTS = ["a  b \n \n c  ", "  ", "\n", "x\u3000\u3000 y\u2019 \u00a0z", "<|endoftext|> x", "abcde" * 500, "\u00e9\u6f22" * 700, " " * 1300]
+ODD_TEXTS += ["it's, l'été. a×, b÷. é', 's 'S'll don't'll,' x.y.z", "end<|endoftext|>, (a)b[c] $$$a$$$ ’, ’a. 9.5a,5", ".", "a.", "é."]
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,14 @@ def test_stored_tokens_are_those_of_the_tokenizer_in_document_order(spark, docs)
     assert read_token_store(spark, write_token_store(docs.limit(0), path)).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    cache = _byte_level_cache(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    data = np.frombuffer(" qwyrt qwyrt, qwyrt. qwyrt; qwyrt?! zé zé:".encode(), np.uint8)
+    before = len(cache.known)
+    cache.ids(data, np.array([0, len(data)]))
+    assert len(cache.known) - before <= 7  # two words and five marks
+
+
 @pytest.mark.parametrize("chunk", [300, 50_000])
 def test_pieces_equal_the_library_however_texts_are_split(spark, docs, chunk):
     from sentencepiece import SentencePieceProcessor

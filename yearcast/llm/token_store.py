@@ -7,7 +7,9 @@ documents by ascending ``doc_id``, each block readable by itself, and
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +27,8 @@ END_ID = 0
 BLOCK_BYTES = 1 << 17
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[ord(c) for c in string.ascii_letters]] = True
 BLOCK_TYPE = "part int, before long, n_ids long, doc_ids array<long>, counts array<int>, sizes array<int>, checkpoints array<int>, data binary"
 
 
@@ -42,6 +46,24 @@ def _blank_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(blank & ~before & ~_wide_blank_before(data))
 
 
+def _marks_to_cut_at(tokenizer) -> np.ndarray:
+    """Punctuation, by byte, before which a word always ends: none that special tokens hold."""
+    marks = np.zeros(256, dtype=bool)
+    rules = json.loads(tokenizer.to_str())
+    splitter = rules["pre_tokenizer"] or {}
+    if splitter.get("type") == "ByteLevel" and splitter.get("use_regex"):
+        special = "".join(token["content"] for token in rules["added_tokens"])
+        marks[[ord(c) for c in string.punctuation if c not in special]] = True
+    return marks
+
+
+def _word_ends(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where one of ``marks`` follows a letter from A to z or from À to ÿ."""
+    at = np.flatnonzero(marks[data[2:]]) + 2
+    last, lead = data[at - 1], data[at - 2]
+    return at[_LETTER[last] | ((lead == 0xC3) & (last != 0x97) & (last != 0xB7))]
+
+
 @lru_cache(maxsize=2)
 def _byte_level_cache(path: str) -> SegmentCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,7 +93,8 @@ def _byte_level_cache(path: str) -> SegmentCache:
         total = np.cumsum(lengths) - lengths
         return ids[np.repeat(begin - total, lengths) + np.arange(len(ids))], lengths
 
-    return SegmentCache(_blank_starts, encode)
+    marks = _marks_to_cut_at(tokenizer)
+    return SegmentCache(lambda data: np.concatenate([_blank_starts(data), _word_ends(data, marks)]), encode)
 
 
 def _tokenize(path: str):
@@ -120,12 +143,13 @@ def _compress(lengths: np.ndarray):
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
+                        batch["part"],
                         batch["doc_id"],
                         pa.array(np.diff(bounds).astype(np.int32)),
                         pa.ListArray.from_arrays(marks.astype(np.int32), pa.array(checkpoints.astype(np.int32))),
                         pa.array([raw[a:b] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())], pa.binary()),
                     ],
-                    ["doc_id", "n", "checkpoints", "data"],
+                    ["part", "doc_id", "n", "checkpoints", "data"],
                 )
 
     return run
@@ -173,9 +197,10 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str | None = None)
         counts[row["id"]] = row["n"]
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
-    coded = tokens.mapInArrow(_compress(lengths), "doc_id long, n int, checkpoints array<int>, data binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(_pack, BLOCK_TYPE).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+    # Spark reads what it sorts by range twice, so ids are coded only after that.
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    compress = _compress(lengths)
+    ordered.mapInArrow(lambda batches: _pack(compress(batches)), BLOCK_TYPE).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
     return path
 
 
