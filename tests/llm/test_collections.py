@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import SCHEMA, TO_LOWER, prose, rows, with_clashing_columns, words
-from yearcast.llm import graph, near_duplicates, suffix_levels, toxicity
+from yearcast.llm import contamination, graph, near_duplicates, suffix_levels, toxicity
 from yearcast.llm.contamination import find_benchmark_text
 from yearcast.llm.hashing import hashed_texts
 from yearcast.llm.kneser_ney import discounts, score_texts, train_pair_model
@@ -138,6 +138,39 @@ def test_a_benchmark_of_many_windows_is_searched_like_a_small_one(spark):
         assert (r.n_words, r.n_hit, r["items"]) == (size + 4, hit, [r.doc_id] if hit else [])
 
 
+@pytest.mark.parametrize("size", [contamination.WINDOW_WORDS, 2])
+def test_benchmark_items_of_any_length_are_found_at_any_place(spark, size):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 24)]
+    texts = {(n, before): " ".join(["x"] * before + [text] + ["y"] * (before % 3)) for n, text in items for before in range(12)}
+    docs = spark.createDataFrame([(100 * n + before, text) for (n, before), text in texts.items()], "doc_id long, text string")
+    found = find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"), size).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {100 * n + k: (n + k + k % 3, n, [n]) for n, k in texts}
+
+
+def test_text_with_only_the_first_words_of_windows_is_not_compared(spark):
+    words = [f"w{k}" for k in range(30)]
+    windows = contamination.benchmark_windows(spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    parts = [w for k in range(21) for w in [*words[k : k + 3], *["other"] * 7]]
+    texts = spark.createDataFrame([(1, words), (2, parts)], "doc_id long, low array<string>")
+    starts = contamination._starts(*contamination._marked_anchors(windows), [10])
+    found = {r.doc_id: [p["at"] for p in r.places] for r in texts.select("doc_id", starts.alias("places")).collect()}
+    assert found == {1: list(range(1, 22)), 2: []}
+
+
+def test_benchmark_search_reports_null_and_repeated_ids_together(spark):
+    item = prose(5, 12)
+    texts = [(None, item), (None, None), (1, item), (1, item), (2, f"x {item}"), (2, "y"), (3, None), (4, "")]
+    found = find_benchmark_text(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, item), (None, item)], "item_id long, text string"))
+    hit = (12, [7])
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == {None: (12, *hit), 1: (12, *hit), 2: (13, *hit), 3: (0, 0, []), 4: (0, 0, [])}
+
+
+def test_benchmark_text_in_greek_capitals_is_found(spark):
+    item = "Ο.Σ. ΤΗΣ ΠΟΛΗΣ ΕΙΝΑΙ ΜΕΓΑΛΟΣ ΚΑΙ ΑΥΤΟΣ ΜΙΚΡΟΣ.ΕΝΑΣ"
+    table = lambda key: spark.createDataFrame([(1, item)], f"{key} long, text string")
+    assert find_benchmark_text(table("doc_id"), table("item_id")).first().n_hit == 10
+
+
 def test_quality_counts_match_plain_python(spark, docs):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert len(found) == len(rows())

op5_benchmark_decontamination: look up every eighth place of a text

Symptom: searching documents for benchmark text took 506 CPU seconds a GB, nearly all in the one stage that scans the texts.
Evidence: on 51,282 documents, splitting texts into words took about 5 of 25 seconds; most of the rest went into hashing three words at every place, and false matches made nearly every text be split again.
Fix: a window of ten words holds eight runs of three words, so only every eighth place is hashed, and a window is compared only if its first and last runs are both known. Texts without matches no longer share one join key. Greek capitals with a sigma before a full stop, which were missed, are now found.
Effect: at 0.6 GB of input CPU 448 -> 221 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3151 -> 1038 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 74 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 252 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,12 @@
 """Find benchmark text inside documents, in DataFrame expressions only.
 
 Every run of ten words of a benchmark item is a window; an item with fewer
-words is one window.  The hashes of all windows' first words are marked in a bit
-table that is sent to the tasks inside the plan; it has a largest size, whatever
-the benchmark's.  Documents are scanned with it, and only the few places that
-pass are compared word by word with the windows.
+words is one window.  The hashes of all runs of three words in the windows, called
+anchors, are marked in a bit table that is sent to the tasks inside the plan; it has
+a largest size, whatever the benchmark's.  A window of ten words holds eight
+anchors, so looking up every eighth place of a document meets each window once.
+Only the few places around marked ones that pass are compared word by word with
+the windows.
 """
 
 from __future__ import annotations
@@ -31,19 +33,34 @@ def _exact_words(text: Column) -> Column:
     return _words(F.translate(text, UPPER, LOWER))
 
 
+def _lower(text: Column) -> Column:
+    """Lower case that is the same for a word alone and inside a text: sigma has one form, also at a word's end."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``item_id, length, gram`` for each window, and the hash of its first words as ``anchor``."""
+    """``item_id, length, gram`` for each window, and hashes of its first words as ``anchors``.
+
+    A window's later anchors are the first ones of the next windows; an item's last window lists all of its own.
+    """
     items = benchmark.where("text is not null").select("item_id", _exact_words(F.col("text")).alias("words"))
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.lit(size), F.size("words")))
-    starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
-    grams = items.withColumn("at", starts).select("item_id", "length", F.slice("words", F.col("at"), F.col("length")).alias("gram"))
-    first = F.transform(F.slice("gram", 1, ANCHOR_WORDS), F.lower)
-    return grams.select("item_id", "length", F.array_join("gram", " ").alias("gram"), F.xxhash64(first).alias("anchor")).distinct()
+    items = items.withColumn("last", F.size("words") - F.col("length") + 1)
+    starts = items.withColumn("at", F.explode(F.sequence(F.lit(1), "last")))
+    anchor_words = F.least("length", F.lit(ANCHOR_WORDS))
+    last_anchor = F.when(F.col("at") < F.col("last"), F.col("at")).otherwise(F.size("words") - anchor_words + 1)
+    anchor = lambda at: F.xxhash64(F.transform(F.slice("words", at, anchor_words), _lower))
+    return starts.select(
+        "item_id",
+        "length",
+        F.array_join(F.slice("words", F.col("at"), F.col("length")), " ").alias("gram"),
+        F.transform(F.sequence("at", last_anchor), anchor).alias("anchors"),
+    ).distinct()
 
 
 def _marked_anchors(windows: DataFrame) -> tuple[Column, int]:
     """A bit table of the windows' anchors as a constant array of 64-bit numbers, and its size in bits."""
-    anchors = windows.select("anchor").distinct()
+    anchors = windows.select(F.explode("anchors").alias("anchor")).distinct()
     bits = 1 << min(max((64 * anchors.count()).bit_length(), 12), MAX_BITS)
     place = F.pmod("anchor", F.lit(bits))
     marked = anchors.select(F.floor(place / 64).cast("int").alias("at"), (place % 64).cast("int").alias("bit"))
@@ -58,13 +75,19 @@ def _starts(table: Column, bits: int, lengths: list[int]) -> Column:
     """Places ``(at, length)`` in the array ``low`` where a window may begin."""
 
     def of(length: int) -> Column:
+        words = min(length, ANCHOR_WORDS)
+        step = length - words + 1  # anchors in a window
+
+        def marked(at: Column) -> Column:
+            place = F.pmod(F.xxhash64(F.slice("low", at, words)), F.lit(bits))
+            return F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
+
         def may_begin(at: Column) -> Column:
-            place = F.pmod(F.xxhash64(F.slice("low", at, min(length, ANCHOR_WORDS))), F.lit(bits))
-            marked = F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
-            return (at + length - 1 <= F.size("low")) & marked
+            return (at + length - 1 <= F.size("low")) & marked(at) & marked(at + step - 1)
 
-        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size("low"), F.lit(1))), may_begin)
-        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(length).alias("length")))
+        met = F.filter(F.sequence(F.lit(1), F.greatest(F.size("low"), F.lit(1)), F.lit(step)), marked)
+        around = F.flatten(F.transform(met, lambda at: F.sequence(F.greatest(at - step + 1, F.lit(1)), at)))
+        return F.transform(F.filter(around, may_begin), lambda at: F.struct(at.alias("at"), F.lit(length).alias("length")))
 
     return F.concat(*map(of, lengths))
 
@@ -79,7 +102,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     """
     windows = saved(benchmark_windows(benchmark, size), "benchmark-windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    low = _words(F.lower(F.coalesce("text", F.lit(""))))
+    low = _words(_lower(F.coalesce("text", F.lit(""))))
     split = docs.select("doc_id", "text", low.alias("low"))
     if not lengths:
         return split.groupBy("doc_id").agg(
@@ -97,7 +120,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
         "doc_id", "n_words", "place.*"
     )
     known = windows.groupBy("length", "gram").agg(F.collect_set("item_id").alias("items"))
-    hits = checked.join(known, ["length", "gram"], "left")
+    # A text without places gets a key of its own that no window has: null keys would all meet in one task.
+    keyed = checked.fillna(0, ["length"]).withColumn("gram", F.coalesce("gram", F.col("doc_id").cast("string")))
+    hits = keyed.join(known, ["length", "gram"], "left")
     place = F.when(F.col("items").isNotNull(), F.struct("at", "length"))
     found = hits.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
