@@ -51,3 +51,10 @@ def test_file_names_with_spaces_and_plus_signs(spark, scratch_dir):
     write(f"{scratch_dir}/names/sub dir/x y+z%.txt", ["a", "b"])
     rows = sorted((r["source_file"], r["line_no"], r["value"]) for r in read_text_files(spark, f"{scratch_dir}/names").collect())
     assert rows == [("sub dir/x y+z%.txt", 1, "a"), ("sub dir/x y+z%.txt", 2, "b")]
+
+
+def test_file_names_are_decoded_once_a_block_not_once_a_line(spark, scratch_dir):
+    write(f"{scratch_dir}/plan/a b.txt", ["x", "y"])
+    plan = read_text_files(spark, f"{scratch_dir}/plan")._jdf.queryExecution().executedPlan().toString()
+    above_join, found, _ = plan.partition("Join")
+    assert found and "regexp_replace" not in above_join

@@ -7,7 +7,8 @@ its block is its ``monotonically_increasing_id`` minus the smallest id of
 the block.  A small aggregate counts lines per block, a window over the
 blocks of each file turns the counts into offsets, and the per-block table
 -- one row per block, not per line -- is joined back (AQE broadcasts it when
-its measured size allows).
+its measured size allows).  It also brings each file's decoded relative path,
+so that no path is decoded once a line.
 
 Lines end at LF only; one trailing CR is removed from each line, so CRLF
 files read like LF files and a CR inside a line is kept.  Text is UTF-8.
@@ -54,10 +55,15 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     per_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
+    blocks = blocks.select(
+        "file_path",
+        "block_start",
+        (F.coalesce(F.sum("n").over(per_file), F.lit(0)) - F.col("first_mid") + 1).alias("shift"),
+        _relative("file_path", folder).alias("source_file"),
+    )
     numbered = raw.join(blocks, ["file_path", "block_start"])
     return numbered.select(
-        _relative("file_path", folder).alias("source_file"),
-        (F.col("before") + F.col("mid") - F.col("first_mid") + 1).cast("bigint").alias("line_no"),
+        "source_file",
+        (F.col("mid") + F.col("shift")).cast("bigint").alias("line_no"),
         "value",
     )
